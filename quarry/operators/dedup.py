@@ -29,7 +29,11 @@ def keep_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     packed = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)],
                       F.struct(*[F.col(v) for v in values]).alias("v"))
     agg = F.min(packed) if pick == "min" else F.max(packed)
-    return df.groupBy(*keys).agg(agg.alias("w")).select("w.v.*")
+    # Key columns come from the grouping itself, so the optimizer knows the
+    # result is unique on them (and can drop a left join that reads nothing
+    # from this side).
+    return df.groupBy(*keys).agg(agg.alias("w")).select(*[
+        F.col(c) if c in keys else F.col(f"w.v.{c}").alias(c) for c in values])
 
 
 def neg_micros(ts: Column | str) -> Column:

@@ -1,10 +1,10 @@
-"""Day-partitioned Parquet tables: write, read, append and merge on a key.
+"""Partitioned Parquet tables: write, read, append and merge on a key.
 
-A table is a folder of Parquet files partitioned by one column (a day or a
-type).  Writes rebalance rows before partitioning, so each output file has a
-reasonable size whatever the skew across days, and sort within each task by
-the partition and clustering columns so Parquet statistics can skip row
-groups on later reads.
+A table is a folder of Parquet files partitioned by one or more columns (a
+day, or a type and a day).  Writes rebalance rows before partitioning, so
+each output file has a reasonable size whatever the skew across partitions,
+and sort within each task by the partition and clustering columns so Parquet
+statistics can skip row groups on later reads.
 
 ``merge`` is the keyed upsert Parquet lacks: it rewrites only the partitions
 a batch touches (those of the incoming rows and those holding rows the batch
@@ -28,23 +28,24 @@ from pyspark.sql.utils import AnalysisException
 @dataclass(frozen=True)
 class Table:
     """A partitioned Parquet table: its folder, full schema (partition
-    column included, last) and partition column."""
+    columns last) and partition columns."""
 
     path: str
     schema: T.StructType
-    partition: str
+    partition: tuple[str, ...]
     cluster: tuple[str, ...] = ()
 
     @property
     def data_schema(self) -> T.StructType:
-        return T.StructType([f for f in self.schema.fields if f.name != self.partition])
+        return T.StructType([f for f in self.schema.fields if f.name not in self.partition])
 
 
-def table_for(df: DataFrame, path: str, partition: str,
+def table_for(df: DataFrame, path: str, partition: str | Sequence[str],
               cluster: Sequence[str] = ()) -> Table:
-    fields = [f for f in df.schema.fields if f.name != partition]
-    fields.append(df.schema[partition])
-    return Table(path, T.StructType(fields), partition, tuple(cluster))
+    parts = (partition,) if isinstance(partition, str) else tuple(partition)
+    fields = [f for f in df.schema.fields if f.name not in parts]
+    fields += [df.schema[p] for p in parts]
+    return Table(path, T.StructType(fields), parts, tuple(cluster))
 
 
 def _ordered(df: DataFrame, table: Table) -> DataFrame:
@@ -54,13 +55,13 @@ def _ordered(df: DataFrame, table: Table) -> DataFrame:
 def prepare_write(df: DataFrame, table: Table) -> DataFrame:
     """Rebalance (AQE splits skewed and merges small partitions) and sort
     within tasks by partition and clustering columns."""
-    return (_ordered(df, table).hint("rebalance", table.partition)
-            .sortWithinPartitions(table.partition, *table.cluster))
+    return (_ordered(df, table).hint("rebalance", *table.partition)
+            .sortWithinPartitions(*table.partition, *table.cluster))
 
 
 def write(df: DataFrame, table: Table, mode: str = "errorifexists") -> None:
     (prepare_write(df, table).write.mode(mode)
-     .partitionBy(table.partition).parquet(table.path))
+     .partitionBy(*table.partition).parquet(table.path))
 
 
 def append(df: DataFrame, table: Table) -> None:
@@ -88,64 +89,85 @@ def create_if_absent(spark: SparkSession, table: Table) -> None:
         spark.createDataFrame([], table.data_schema).write.parquet(table.path)
 
 
-def _partition_filter(col: Column, values: list) -> Column:
-    known = [v for v in values if v is not None]
-    cond = col.isin(known) if known else F.lit(False)
-    if len(known) < len(values):
-        cond = cond | col.isNull()
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder of the shared scratch area and
+    read it back: later steps read the stored rows instead of recomputing
+    (or re-reading a table that is about to be rewritten)."""
+    from quarry.session import new_work_dir
+
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _partition_filter(table: Table, values: list[tuple]) -> Column:
+    """Rows whose partition columns equal one of ``values`` (NULL equal to NULL)."""
+    cond = F.lit(False)
+    for value in values:
+        match = F.lit(True)
+        for name, v in zip(table.partition, value):
+            match = match & F.col(name).eqNullSafe(F.lit(v))
+        cond = cond | match
     return cond
 
 
-def _partition_dir(table: Table, value) -> str:
-    text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
-    return f"{table.path}/{table.partition}={text}"
-
-
-def overwrite_partitions(spark: SparkSession, table: Table, content: DataFrame,
-                         touched: list, staging_path: str) -> None:
-    """Replace the partitions listed in ``touched`` with ``content`` (rows of
-    those partitions only).  ``content`` may read the table itself: it is
-    written to ``staging_path`` first."""
-    staged = table_for(content, staging_path, table.partition, table.cluster)
-    write(_ordered(content, table), staged)
-    fresh = spark.read.schema(table.schema).parquet(staging_path)
-    (prepare_write(fresh, table).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(table.partition).parquet(table.path))
-    written = {r[0] for r in fresh.select(table.partition).distinct().collect()}
-    for value in touched:
-        if value not in written:
-            (spark.createDataFrame([], table.data_schema)
-             .write.mode("overwrite").parquet(_partition_dir(table, value)))
-
-
-def merge(spark: SparkSession, table: Table, source: DataFrame, key: Sequence[str],
-          staging_path: str) -> dict:
-    """Upsert ``source`` into ``table`` on ``key``.
-
-    Every stored row whose key equals a source key is removed and all source
-    rows are inserted; NULL keys never match.  Only touched partitions are
-    rewritten.  ``source`` must already carry the partition column and hold
-    at most one row per non-null key when whole-row replacement is wanted.
-    Returns the touched partition values and the number of replaced rows.
-    """
+def _partition_dir(table: Table, value: tuple) -> str:
+    parts = [f"{name}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}"
+             for name, v in zip(table.partition, value)]
+    return "/".join([table.path] + parts)
+
+
+def _clear(spark: SparkSession, table: Table, emptied: list[tuple]) -> None:
+    """Overwrite partitions that lost all their rows with one empty file."""
+    for value in emptied:
+        (spark.createDataFrame([], table.data_schema)
+         .write.mode("overwrite").parquet(_partition_dir(table, value)))
+
+
+def replace_rows(spark: SparkSession, table: Table, removed: DataFrame,
+                 added: DataFrame, key: Sequence[str]) -> list[tuple]:
+    """Remove stored rows whose ``key`` is in ``removed`` (NULL never
+    matches) and insert ``added`` (which carries the partition columns),
+    rewriting only the partitions either touches.  Returns those partitions.
+
+    The new content of the touched partitions is computed from the table
+    itself and written with dynamic partition overwrite in one job: the
+    commit protocol stages the new files and swaps the partitions in only
+    after every task has finished reading, so a lost executor or a failed
+    job leaves the table as it was.  The touched-partition list is metadata
+    (one entry per partition value), fetched once to prune the rewrite."""
     key = list(key)
     create_if_absent(spark, table)
     target = read(spark, table)
-    src = _ordered(source, table)
-    not_null = F.col(key[0]).isNotNull()
-    for k in key[1:]:
+    not_null = F.lit(True)
+    for k in key:
         not_null = not_null & F.col(k).isNotNull()
-    src_keys = src.select(*key).where(not_null).distinct()
-    matched = target.join(src_keys, key, "left_semi")
-    stats = (matched.groupBy(table.partition).agg(F.count(F.lit(1)).alias("n"))
-             .unionByName(src.groupBy(table.partition).agg(F.lit(0).cast("bigint").alias("n")))
-             .groupBy(table.partition).agg(F.sum("n").alias("n")).collect())
-    touched = [r[0] for r in stats]
-    replaced = sum(r[1] for r in stats)
+    gone = removed.select(*key).where(not_null).distinct()
+    add = _ordered(added, table)
+    parts = list(table.partition)
+    info = (target.join(gone, key, "left_semi").select(*parts, F.lit(0).alias("adds"))
+            .unionByName(add.select(*parts, F.lit(1).alias("adds")))
+            .groupBy(*parts).agg(F.max("adds").alias("adds")).collect())
+    touched = [tuple(r[p] for p in parts) for r in info]
     if not touched:
-        return {"touched": [], "replaced": 0}
-    kept = (target.where(_partition_filter(F.col(table.partition), touched))
-            .join(src_keys, key, "left_anti"))
-    overwrite_partitions(spark, table, kept.unionByName(src), touched, staging_path)
-    return {"touched": touched, "replaced": replaced}
+        return []
+    only_removed = [tuple(r[p] for p in parts) for r in info if r["adds"] == 0]
+    kept = target.where(_partition_filter(table, touched)).join(gone, key, "left_anti")
+    emptied: list[tuple] = []
+    if only_removed:
+        left = {tuple(r) for r in kept.where(_partition_filter(table, only_removed))
+                .select(*parts).distinct().collect()}
+        emptied = [p for p in only_removed if p not in left]
+    (prepare_write(kept.unionByName(add), table).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(table.path))
+    _clear(spark, table, emptied)
+    return touched
+
+
+def merge(spark: SparkSession, table: Table, source: DataFrame,
+          key: Sequence[str]) -> list[tuple]:
+    """Upsert ``source`` into ``table`` on ``key``: stored rows whose key
+    equals a source key are replaced, all source rows are inserted.  NULL
+    keys never match.  ``source`` carries the partition columns and, for a
+    whole-row replacement, holds one row per non-null key."""
+    return replace_rows(spark, table, source, source, key)

@@ -22,6 +22,10 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    # Coalesce small shuffle partitions only down to 64 KB each, so small
+    # partitioned writes still spread over all cores; large data is
+    # unaffected (partitions there are far bigger).
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
