@@ -315,3 +315,93 @@ SELECT type AS event_type, k AS member,
 FROM (SELECT type, payload, unnest(json_keys(payload)) AS k FROM landing_events
       WHERE json_valid(payload) AND json_type(payload) = 'OBJECT')
 GROUP BY ALL"""
+
+
+# ------------------------------------------------------------ archive lines
+
+_FILE_RE = r"^(\d{4}-\d{2}-\d{2})-(\d{1,2})\.json\.gz$"
+
+
+def _account_ok(member: str) -> str:
+    obj = f"json_extract(line, '$.{member}')"
+    return (f"(coalesce(json_type(line, '$.{member}'), 'NULL') = 'NULL' OR "
+            f"(json_type(line, '$.{member}') = 'OBJECT' AND coalesce(list_bool_and("
+            f"list_transform(json_keys({obj}), lambda k: CASE WHEN k = 'id' "
+            f"THEN json_type({obj} -> k) = 'NULL' OR (json_type({obj} -> k) IN ('BIGINT', 'UBIGINT') "
+            f"AND TRY_CAST({obj} -> k AS BIGINT) IS NOT NULL) "
+            f"ELSE json_type({obj} -> k) IN ('VARCHAR', 'NULL') END)), true)))")
+
+
+LINE_REASON_SQL = f"""CASE
+  WHEN regexp_full_match(line, '\\s*') THEN 'blank'
+  WHEN NOT json_valid(line) OR json_type(line) <> 'OBJECT' THEN 'malformed'
+  WHEN json_type(line, '$.type') IS DISTINCT FROM 'VARCHAR' THEN 'no_type'
+  WHEN NOT (coalesce(json_type(line, '$.id'), 'NULL') IN ('VARCHAR', 'NULL')
+            AND coalesce(json_type(line, '$.public'), 'NULL') IN ('BOOLEAN', 'NULL')
+            AND (coalesce(json_type(line, '$.created_at'), 'NULL') = 'NULL'
+                 OR (json_type(line, '$.created_at') = 'VARCHAR'
+                     AND TRY_CAST(line ->> '$.created_at' AS TIMESTAMPTZ) IS NOT NULL))
+            AND {_account_ok('repo')} AND {_account_ok('actor')} AND {_account_ok('org')})
+    THEN 'bad_field'
+END"""
+
+CLASSIFIED_LINES_SQL = f"""
+SELECT file_name, line_no, line,
+       CAST(regexp_extract(file_name, '{_FILE_RE}', 1) AS DATE) AS file_date,
+       CAST(regexp_extract(file_name, '{_FILE_RE}', 2) AS INTEGER) AS file_hour,
+       {LINE_REASON_SQL} AS reason
+FROM archive_lines"""
+
+VALIDATE_ARCHIVE_FILES_SQL = f"""
+SELECT file_name, file_date, file_hour, count(*) AS n_lines,
+       count(*) FILTER (WHERE reason = 'blank') AS n_blank,
+       count(*) FILTER (WHERE reason IS NOT NULL AND reason <> 'blank') AS n_invalid,
+       count(*) FILTER (WHERE reason IS NOT NULL) = 0 AS accepted
+FROM ({CLASSIFIED_LINES_SQL}) GROUP BY ALL"""
+
+QUARANTINE_ARCHIVE_LINES_SQL = f"""
+SELECT file_name, line_no, reason, CAST(length(line) AS BIGINT) AS line_length
+FROM ({CLASSIFIED_LINES_SQL}) WHERE reason IS NOT NULL"""
+
+
+def _present(path: str) -> str:
+    return (f"(coalesce(json_type(line, '{path}'), 'NULL') <> 'NULL' AND NOT "
+            f"(json_type(line, '{path}') = 'OBJECT' "
+            f"AND len(json_keys(json_extract(line, '{path}'))) = 0))")
+
+
+PARSED_LINES_SQL = f"""
+SELECT file_name, line_no, file_date, file_hour, line ->> '$.id' AS id,
+       line ->> '$.type' AS type, CAST(json_extract(line, '$.public') AS BOOLEAN) AS public,
+       CAST(json_extract(line, '$.repo.id') AS BIGINT) AS repo_id,
+       line ->> '$.repo.name' AS repo_name,
+       CAST(json_extract(line, '$.actor.id') AS BIGINT) AS actor_id,
+       line ->> '$.actor.login' AS actor_login,
+       CAST(json_extract(line, '$.org.id') AS BIGINT) AS org_id,
+       TRY_CAST(line ->> '$.created_at' AS TIMESTAMPTZ) {_UTC} AS created_at,
+       {_present('$.payload')} AS has_payload, {_present('$.other')} AS has_other
+FROM ({CLASSIFIED_LINES_SQL}) WHERE reason IS NULL"""
+
+PARSE_ARCHIVE_EVENTS_SQL = f"""
+SELECT file_name, line_no, id, type, public, repo_id, repo_name, actor_id, actor_login,
+       org_id, created_at, has_payload, has_other
+FROM ({PARSED_LINES_SQL})"""
+
+ACCEPTED_EVENTS_SQL = f"""
+SELECT * FROM ({PARSED_LINES_SQL}) p
+WHERE NOT EXISTS (SELECT 1 FROM ({CLASSIFIED_LINES_SQL}) c
+                  WHERE c.file_name = p.file_name AND c.reason IS NOT NULL)"""
+
+SPLIT_EVENTS_TO_LAKE_SQL = f"""
+SELECT file_date, file_hour, type AS event_type, count(*) AS n_events
+FROM ({ACCEPTED_EVENTS_SQL}) GROUP BY ALL"""
+
+LAKE_INGEST_MANIFEST_SQL = f"""
+WITH ev AS ({ACCEPTED_EVENTS_SQL}),
+latest AS (SELECT file_name, file_date, file_hour FROM ev
+           ORDER BY file_date DESC, file_hour DESC LIMIT 1)
+SELECT type AS event_type, ev.file_name,
+       strftime(ev.file_date, '%Y-%m-%d') || '/' || strftime(ev.file_date, '%Y-%m-%d') || '-'
+         || CAST(ev.file_hour AS VARCHAR) || '-' || type || '.json' AS lake_path,
+       count(*) AS n_events
+FROM ev JOIN latest USING (file_name) GROUP BY ALL"""
