@@ -68,12 +68,20 @@ def append(df: DataFrame, table: Table) -> None:
     write(df, table, mode="append")
 
 
+# Table folders seen to exist; tables are never dropped, so a positive
+# answer stays true and saves a listing of the folder.
+_EXISTING: set[str] = set()
+
+
 def exists(spark: SparkSession, table: Table) -> bool:
+    if table.path in _EXISTING:
+        return True
     try:
         spark.read.schema(table.schema).parquet(table.path).limit(0).collect()
-        return True
     except AnalysisException:
         return False
+    _EXISTING.add(table.path)
+    return True
 
 
 def read(spark: SparkSession, table: Table) -> DataFrame:
@@ -124,8 +132,20 @@ def _clear(spark: SparkSession, table: Table, emptied: list[tuple]) -> None:
          .write.mode("overwrite").parquet(_partition_dir(table, value)))
 
 
+def _key_join(left: DataFrame, right: DataFrame, key: list[str], how: str,
+              null_safe: bool) -> DataFrame:
+    if not null_safe:
+        return left.join(right, key, how)
+    r = right.select(*[F.col(k).alias(f"_k_{k}") for k in key])
+    cond = None
+    for k in key:
+        c = left[k].eqNullSafe(r[f"_k_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how)
+
+
 def replace_rows(spark: SparkSession, table: Table, removed: DataFrame,
-                 added: DataFrame, key: Sequence[str]) -> list[tuple]:
+                 added: DataFrame, key: Sequence[str], null_keys_match: bool = False) -> list[tuple]:
     """Remove stored rows whose ``key`` is in ``removed`` (NULL never
     matches) and insert ``added`` (which carries the partition columns),
     rewriting only the partitions either touches.  Returns those partitions.
@@ -145,14 +165,16 @@ def replace_rows(spark: SparkSession, table: Table, removed: DataFrame,
     gone = removed.select(*key).where(not_null).distinct()
     add = _ordered(added, table)
     parts = list(table.partition)
-    info = (target.join(gone, key, "left_semi").select(*parts, F.lit(0).alias("adds"))
+    info = (_key_join(target, gone, key, "left_semi", null_keys_match)
+            .select(*parts, F.lit(0).alias("adds"))
             .unionByName(add.select(*parts, F.lit(1).alias("adds")))
             .groupBy(*parts).agg(F.max("adds").alias("adds")).collect())
     touched = [tuple(r[p] for p in parts) for r in info]
     if not touched:
         return []
     only_removed = [tuple(r[p] for p in parts) for r in info if r["adds"] == 0]
-    kept = target.where(_partition_filter(table, touched)).join(gone, key, "left_anti")
+    kept = _key_join(target.where(_partition_filter(table, touched)), gone, key, "left_anti",
+                     null_keys_match)
     emptied: list[tuple] = []
     if only_removed:
         left = {tuple(r) for r in kept.where(_partition_filter(table, only_removed))

@@ -122,40 +122,80 @@ def _merge(b: Build, name: str, rows: DataFrame, key, partition, cluster=()) ->
 
 # ---------------------------------------------------------------- original
 
+# The mark of each table: (column, aggregate over it).
+_MARKS = {
+    "dim_user": "load_timestamp", "dim_repo": "updated_at", "mart": "event_date",
+    "daily_counts": "event_date", "active_pushers": "event_date",
+    "popular_repos": "event_date",
+}
 
-def fact_step(b: Build, visible: DataFrame) -> None:
-    stored = b.read("fact")
+
+def read_marks(b: Build, tables: list[str]) -> dict:
+    """Every table's high-water mark, read in one job before the run writes:
+    the fact's latest load per event type, the other tables' largest mark
+    column, and whether each table holds rows.  A table not yet written has
+    no entry."""
+    parts = []
+    for name in tables:
+        stored = b.read(name)
+        if stored is None:
+            continue
+        if name == "fact":
+            parts.append(stored.groupBy("event_type").agg(
+                F.lit(name).alias("t"), F.max("load_timestamp").cast("string").alias("m"),
+                F.count(F.lit(1)).alias("n")).withColumnRenamed("event_type", "k"))
+        elif name in _MARKS:
+            parts.append(stored.agg(
+                F.lit(name).alias("t"), F.lit(None).cast("string").alias("k"),
+                F.max(_MARKS[name]).cast("string").alias("m"), F.count(F.lit(1)).alias("n")))
+    if not parts:
+        return {}
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    marks: dict = {}
+    for r in rows.collect():
+        marks.setdefault(r.t, []).append((r.k, r.m, r.n))
+    return marks
+
+
+def _mark(marks: dict, name: str):
+    """(value, has_rows) of a single-valued mark, or None for a new table."""
+    if name not in marks:
+        return None
+    _, m, n = marks[name][0]
+    return m, n > 0
+
+
+def fact_step(b: Build, visible: DataFrame, marks: dict) -> None:
+    """Rows of each type loaded after the fact's latest load of that type
+    (every row of a type the fact lacks); one row per id; merged on id."""
     rows = M.fact_rows(visible, FACT_TYPES)
-    if stored is not None:
-        marks = stored.groupBy("event_type").agg(F.max("load_timestamp").alias("m")).collect()
-        marked = [r.event_type for r in marks if r.event_type is not None]
-        cond = ~F.col("event_type").isin(marked) if marked else F.lit(True)
-        for r in marks:
-            if r.event_type is not None and r.m is not None:
-                cond = cond | ((F.col("event_type") == r.event_type)
-                               & (F.col("load_timestamp") > F.lit(r.m)))
+    if "fact" in marks:
+        per_type = {k: m for k, m, _ in marks["fact"] if k is not None}
+        cond = ~F.col("event_type").isin(list(per_type)) if per_type else F.lit(True)
+        for event_type, m in per_type.items():
+            if m is not None:
+                cond = cond | ((F.col("event_type") == event_type)
+                               & (F.col("load_timestamp") > F.lit(m).cast("timestamp")))
         rows = rows.where(cond)
     fact = M.keep_first_copy(rows).withColumn("created_day", C.event_day("created_at"))
     _merge(b, "fact", fact, ["id"], "created_day", ("event_type", "id"))
 
 
-def dim_user_step(b: Build, visible: DataFrame) -> None:
-    stored = b.read("dim_user")
-    if stored is not None:
-        mark = stored.agg(F.max("load_timestamp")).first()[0]
-        if mark is not None:
-            visible = visible.where(F.col("load_timestamp") > F.lit(mark))
+def dim_user_step(b: Build, visible: DataFrame, marks: dict) -> None:
+    mark = _mark(marks, "dim_user")
+    if mark is not None and mark[0] is not None:
+        visible = visible.where(F.col("load_timestamp") > F.lit(mark[0]).cast("timestamp"))
     users = M.latest_users(M.user_observations(visible, M.USER_ROLES))
     _merge(b, "dim_user", users.withColumn("updated_day", C.event_day("updated_at")),
            ["user_id"], "updated_day", ("user_id",))
 
 
-def dim_repo_step(b: Build, visible: DataFrame) -> None:
-    stored = b.read("dim_repo")
-    if stored is not None:
-        mark = stored.agg(F.max("updated_at")).first()[0]
-        if mark is not None:
-            visible = visible.where(F.col("created_at") > F.lit(mark))
+def dim_repo_step(b: Build, visible: DataFrame, marks: dict) -> None:
+    mark = _mark(marks, "dim_repo")
+    if mark is not None and mark[0] is not None:
+        visible = visible.where(F.col("created_at") > F.lit(mark[0]).cast("timestamp"))
     repos = M.latest_repos(M.repo_observations(visible))
     _merge(b, "dim_repo", repos.withColumn("updated_day", C.event_day("updated_at")),
            ["repo_id"], "updated_day", ("repo_id",))
@@ -165,35 +205,33 @@ def _dims(b: Build, users: str, repos: str):
     return (b.read(users).select(*USER_COLUMNS), b.read(repos).select(*REPO_COLUMNS))
 
 
-def mart_step(b: Build) -> None:
+def mart_step(b: Build, marks: dict) -> None:
     fact = b.read("fact")
     if fact is None:
         return
     fact = fact.select(*FACT_COLUMNS)
-    stored = b.read("mart")
-    if stored is not None:
-        mark = stored.agg(F.max("event_date")).first()[0]
-        fact = fact.where(F.col("created_at") >= F.lit(mark))
+    mark = _mark(marks, "mart")
+    if mark is not None and mark[1]:
+        fact = fact.where(F.col("created_at") >= F.lit(mark[0]).cast("timestamp"))
     users, repos = _dims(b, "dim_user", "dim_repo")
     rows = M.event_mart(fact, users, repos).withColumn("event_day", C.event_day("event_date"))
     table = b.table("mart", rows, "event_day", ("event_type", "id"))
     TB.append(rows.select(*[f.name for f in table.schema.fields]), table)
 
 
-def _reopened_mart(b: Build, name: str) -> DataFrame:
+def _reopened_mart(b: Build, name: str, marks: dict) -> DataFrame:
     """Mart rows on or after the table's last stored day (all on a first run)."""
     mart = b.read("mart").select(*MART_COLUMNS)
-    stored = b.read(name)
-    if stored is not None:
-        mark = stored.agg(F.max("event_date")).first()[0]
-        mart = mart.where(C.event_day("event_date") >= F.lit(mark))
+    mark = _mark(marks, name)
+    if mark is not None and mark[1]:
+        mart = mart.where(C.event_day("event_date") >= F.lit(mark[0]).cast("date"))
     return mart
 
 
-def metric_step(b: Build, name: str) -> None:
+def metric_step(b: Build, name: str, marks: dict) -> None:
     if b.read("mart") is None:
         return
-    mart = _reopened_mart(b, name)
+    mart = _reopened_mart(b, name, marks)
     if name == "daily_counts":
         rows, key = MT.daily_events_by_type(mart), ["event_date", "event_type"]
     elif name == "active_pushers":
@@ -214,17 +252,20 @@ def hourly_step(b: Build, as_of: dt.datetime) -> None:
 
 def original_run(b: Build, landing: DataFrame, run: Run, tables: list[str]) -> None:
     visible = landing.where(F.col("load_timestamp") <= F.lit(run.run_ts))
+    # Each table's mark only moves when that table is written, so all marks
+    # are read together before the run writes anything.
+    marks = read_marks(b, tables)
     if "fact" in tables:
-        fact_step(b, visible)
+        fact_step(b, visible, marks)
     if "dim_user" in tables:
-        dim_user_step(b, visible)
+        dim_user_step(b, visible, marks)
     if "dim_repo" in tables:
-        dim_repo_step(b, visible)
+        dim_repo_step(b, visible, marks)
     if "mart" in tables:
-        mart_step(b)
+        mart_step(b, marks)
     for name in ("daily_counts", "active_pushers", "popular_repos"):
         if name in tables:
-            metric_step(b, name)
+            metric_step(b, name, marks)
     if "hourly_activity" in tables:
         hourly_step(b, run.run_ts)
 
@@ -279,7 +320,7 @@ def daily_corrected_step(b: Build, winners: DataFrame) -> None:
               .agg(F.count(F.lit(1)).alias("total_events")))
     table = b.table("daily_counts", counts, "event_date")
     removed = b.spark.createDataFrame([(d,) for d in days], "event_date date")
-    TB.replace_rows(b.spark, table, removed, counts, ["event_date"])
+    TB.replace_rows(b.spark, table, removed, counts, ["event_date"], null_keys_match=True)
 
 
 def _latest_with_stored(b: Build, name: str, slice_: DataFrame, key: str, name_col: str,

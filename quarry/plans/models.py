@@ -105,42 +105,42 @@ def _by_type(roles, make) -> Column:
     return expr
 
 
-def _parsed(landing: DataFrame, roles) -> DataFrame:
+def _objects(landing: DataFrame, roles, fields) -> DataFrame:
+    """One row per (landing row, role of its type): the JSON object at the
+    role's path as a struct of its ``fields`` (each a small VARIANT, NULL
+    when missing or when the value is not an object).  The payload is parsed
+    once per row and each object is located once; fields are then read from
+    the small struct, not from the whole payload."""
     types = sorted({t for _, t, _ in roles})
-    return landing.where(F.col("type").isin(types)).select(
-        "id", "type", "created_at", "load_timestamp",
-        J.parse("payload").alias("pj"))
+    ddl = "struct<" + ", ".join(f"`{f}`: variant" for f in fields) + ">"
+    parsed = landing.where(F.col("type").isin(types)).select(
+        "id", "type", "created_at", "load_timestamp", J.parse("payload").alias("pj"))
+
+    def make(role: int, path: str) -> Column:
+        return F.struct(F.lit(role).alias("role"),
+                        F.try_variant_get(F.col("pj"), path, ddl).alias("obj"))
+
+    return parsed.select("id", F.inline(_by_type(roles, make)),
+                         F.col("created_at").alias("updated_at"), "load_timestamp")
 
 
 def user_observations(landing: DataFrame, roles=USER_ROLES) -> DataFrame:
     """One row per (landing row, role of its type), even when the account
     object is missing: lax-typed user_id, username, user_type."""
-    v = F.col("pj")
-
-    def make(role: int, path: str) -> Column:
-        return F.struct(F.lit(role).alias("role"),
-                        lax_int(J.at(v, f"{path}.id")).alias("user_id"),
-                        lax_string(J.at(v, f"{path}.login")).alias("username"),
-                        lax_string(J.at(v, f"{path}.type")).alias("user_type"))
-
-    return _parsed(landing, roles).select(
-        "id", F.inline(_by_type(roles, make)),
-        F.col("created_at").alias("updated_at"), "load_timestamp")
+    obj = _objects(landing, roles, ("id", "login", "type"))
+    return obj.select("id", "role", lax_int(F.col("obj.id")).alias("user_id"),
+                      lax_string(F.col("obj.login")).alias("username"),
+                      lax_string(F.col("obj.type")).alias("user_type"),
+                      "updated_at", "load_timestamp")
 
 
 def repo_observations(landing: DataFrame, roles=REPO_ROLES) -> DataFrame:
     """One row per (landing row, role) with a non-null lax repo id: the 23
     repository attributes, lax-typed."""
-    v = F.col("pj")
-
-    def make(role: int, path: str) -> Column:
-        return F.struct(F.lit(role).alias("role"), *[
-            LAX[kind](J.at(v, f"{path}.{field}")).alias(repo_column(field))
-            for field, kind in REPO_FIELDS])
-
-    return (_parsed(landing, roles)
-            .select("id", F.inline(_by_type(roles, make)),
-                    F.col("created_at").alias("updated_at"), "load_timestamp")
+    obj = _objects(landing, roles, tuple(f for f, _ in REPO_FIELDS))
+    return (obj.select("id", "role", *[
+        LAX[kind](F.col(f"obj.`{field}`")).alias(repo_column(field))
+        for field, kind in REPO_FIELDS], "updated_at", "load_timestamp")
             .where(F.col("repo_id").isNotNull()))
 
 

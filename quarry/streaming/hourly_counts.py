@@ -1,7 +1,8 @@
 """Event counts per one-hour window and type, maintained from a landing stream.
 
 Each non-null id of the 13 fact types counts once, in the one-hour window
-holding its earliest created_at, under that row's type.  A late copy with an
+holding its earliest known created_at, under that row's type (ties to the
+smaller type name); copies without a time are ignored.  A late copy with an
 earlier time moves the event to another window, so the stream keeps one
 state row per id (its earliest copy) in a table partitioned by day and, per
 micro-batch, recounts only the windows whose ids changed (the windows they
@@ -47,7 +48,10 @@ def _window(df: DataFrame) -> DataFrame:
 
 def count_batch(spark: SparkSession, batch: DataFrame, state: TB.Table,
                 counts: TB.Table) -> None:
-    rows = M.fact_rows(batch, FACT_TYPES).where(F.col("id").isNotNull())
+    # A copy without an event time cannot place the event in a window; the
+    # event counts once a copy with a time arrives.
+    rows = M.fact_rows(batch, FACT_TYPES).where(
+        F.col("id").isNotNull() & F.col("created_at").isNotNull())
     incoming = _earliest(rows.select("id", "event_type", "created_at"))
     stored = TB.read(spark, state).join(incoming.select("id"), "id", "left_semi")
     best = _earliest(stored.select("id", "event_type", "created_at").unionByName(incoming))
