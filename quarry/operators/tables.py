@@ -155,14 +155,17 @@ def replace_rows(spark: SparkSession, table: Table, removed: DataFrame,
     commit protocol stages the new files and swaps the partitions in only
     after every task has finished reading, so a lost executor or a failed
     job leaves the table as it was.  The touched-partition list is metadata
-    (one entry per partition value), fetched once to prune the rewrite."""
+    (one entry per partition value), fetched once to prune the rewrite.
+    NULL keys never match unless ``null_keys_match`` (for keys such as a
+    day, where NULL is a value of its own)."""
     key = list(key)
     create_if_absent(spark, table)
     target = read(spark, table)
     not_null = F.lit(True)
     for k in key:
         not_null = not_null & F.col(k).isNotNull()
-    gone = removed.select(*key).where(not_null).distinct()
+    gone = removed.select(*key)
+    gone = (gone if null_keys_match else gone.where(not_null)).distinct()
     add = _ordered(added, table)
     parts = list(table.partition)
     info = (_key_join(target, gone, key, "left_semi", null_keys_match)
