@@ -2,12 +2,12 @@
 dimensions and the wide event mart.
 
 All functions are lazy ``DataFrame -> DataFrame`` compositions; callers
-decide what to write.  Two rule sets exist where the original models'
-behaviour differs from their evident intent:
+decide what to write.  Two rule sets exist where the established build rules
+differ from their evident intent:
 
-- the *original* rules (default) compute exactly what the original models
-  compute, e.g. the fact leaves out ReleaseEvent and one user role reads the
-  base repository as an account;
+- the *original* rules (default) keep the established results, e.g. the
+  fact leaves out ReleaseEvent and one user role reads the base repository
+  as an account, so existing dashboards keep their numbers;
 - the *corrected* rules use all 14 registered types, read the base user and
   drop NULL ids.
 """
@@ -66,7 +66,7 @@ def build_fact_all_types(landing: DataFrame) -> DataFrame:
 # -------------------------------------------------- payload observations
 
 # Account objects the user dimension reads: (role, event type, JSON path).
-# Role 3 reads the base *repository* as an account, as the original model does.
+# Role 3 reads the base *repository* as an account under the original rules.
 USER_ROLES = (
     (1, "CommitCommentEvent", "$.comment.user"),
     (2, "PullRequestReviewCommentEvent", "$.pull_request.user"),

@@ -35,12 +35,14 @@ def payload_schema_profile(landing: DataFrame) -> DataFrame:
     """Per event type, every top-level payload member with the JSON kind of
     its value and the number of rows holding it, over all rows whose payload
     is a JSON object."""
-    parsed = landing.select(F.col("type").alias("event_type"),
+    parsed = landing.select(F.col("type").alias("event_type"), "payload",
                             J.parse("payload").alias("pj"))
-    objects = parsed.where(J.kind_name(F.col("pj")).startswith("OBJECT"))
+    # Only text that parses as one JSON object; its members are then read
+    # as a map of VARIANT values straight from the text.
+    objects = parsed.where(F.try_variant_get("pj", "$", "struct<type: variant>").isNotNull())
     members = objects.select(
         "event_type",
-        F.explode(F.from_json(F.to_json("pj"), "map<string,variant>")).alias("member", "value"))
+        F.explode(F.from_json("payload", "map<string,variant>")).alias("member", "value"))
     return (members.groupBy("event_type", "member",
                             J.json_kind(F.col("value")).alias("kind"))
             .agg(F.count(F.lit(1)).alias("n_rows")))
