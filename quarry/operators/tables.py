@@ -109,11 +109,22 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
 
 def _partition_filter(table: Table, values: list[tuple]) -> Column:
-    """Rows whose partition columns equal one of ``values`` (NULL equal to NULL)."""
-    cond = F.lit(False)
+    """Rows whose partition columns equal one of ``values`` (NULL equal to
+    NULL).  Values are grouped by their leading columns and the last column
+    is matched with one IN list per group, so a rewrite touching thousands
+    of partitions stays a compact predicate that prunes the scan."""
+    names = list(table.partition)
+    groups: dict[tuple, list] = {}
     for value in values:
-        match = F.lit(True)
-        for name, v in zip(table.partition, value):
+        groups.setdefault(tuple(value[:-1]), []).append(value[-1])
+    cond = F.lit(False)
+    last = F.col(names[-1])
+    for lead, lasts in groups.items():
+        known = [v for v in lasts if v is not None]
+        match = last.isin(known) if known else F.lit(False)
+        if len(known) < len(lasts):
+            match = match | last.isNull()
+        for name, v in zip(names[:-1], lead):
             match = match & F.col(name).eqNullSafe(F.lit(v))
         cond = cond | match
     return cond
