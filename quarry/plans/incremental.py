@@ -255,11 +255,15 @@ def original_run(b: Build, landing: DataFrame, run: Run, tables: list[str]) -> N
     # Each table's mark only moves when that table is written, so all marks
     # are read together before the run writes anything.
     marks = read_marks(b, tables)
-    if "fact" in tables:
+    # A retry sees exactly what the run before it saw: the fact and the
+    # dimensions are left as they are.  The mart and the metrics still run,
+    # since the mart appends its boundary rows on every run.
+    retry = run.previous_ts is not None and run.previous_ts >= run.run_ts
+    if "fact" in tables and not retry:
         fact_step(b, visible, marks)
-    if "dim_user" in tables:
+    if "dim_user" in tables and not retry:
         dim_user_step(b, visible, marks)
-    if "dim_repo" in tables:
+    if "dim_repo" in tables and not retry:
         dim_repo_step(b, visible, marks)
     if "mart" in tables:
         mart_step(b, marks)

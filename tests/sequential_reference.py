@@ -75,7 +75,13 @@ class Replay:
                          f"(SELECT {key} FROM s WHERE {key} IS NOT NULL)")
         self.con.execute(f"INSERT INTO {table} SELECT * FROM s")
 
-    def run(self, run_ts) -> None:
+    def run(self, run_ts, retry: bool = False) -> None:
+        con = self.con
+        if not retry:
+            self._core(run_ts)
+        self._mart_and_metrics(run_ts)
+
+    def _core(self, run_ts) -> None:
         con = self.con
         # fact: per-type load marks
         marks = con.execute("SELECT event_type, max(load_timestamp) FROM fact GROUP BY 1").fetchall()
@@ -95,6 +101,9 @@ class Replay:
         extra = f" AND created_at AT TIME ZONE 'UTC' > {_ts(m)}" if m else ""
         _landing_where(con, _vis(run_ts) + extra)
         self._merge("dim_repo", R.DIM_REPO_SQL, "repo_id")
+
+    def _mart_and_metrics(self, run_ts) -> None:
+        con = self.con
         # mart: inclusive event-time mark, append
         m = con.execute("SELECT max(event_date), count(*) FROM mart").fetchone()
         where = "true" if m[1] == 0 else (f"created_at >= {_ts(m[0])}" if m[0] else "false")
@@ -120,8 +129,10 @@ class Replay:
 def original_replay(folder: str) -> Replay:
     con = connect(folder)
     r = Replay(con)
+    prev = None
     for _, run_ts in runs(con):
-        r.run(run_ts)
+        r.run(run_ts, retry=prev is not None and prev >= run_ts)
+        prev = run_ts
     return r
 
 
