@@ -57,18 +57,18 @@ def scratch_root(spark: SparkSession) -> str:
 
     It is ``spark.checkpoint.dir`` as the cluster names it.  Only a local
     session without one gets a fresh temporary folder; on a cluster the
-    setting is required, since a machine-local folder is not shared.
+    setting is required, since a machine-local folder is not shared.  After
+    the call ``DataFrame.checkpoint`` works too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="quarry-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -1,6 +1,5 @@
 import datetime as dt
 import os
-import tempfile
 from collections import Counter
 
 import duckdb
@@ -19,10 +18,6 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores="*", shuffle_partitions=8, app_name="quarry-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="run-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
