@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import chat, decontamination, pseudonyms
+from quarry.llm import chat, decontamination, near_duplicates, pseudonyms
 from quarry.sources.tables import read_table
 
 # The key of the pseudonyms; set it to a secret to publish the results.
@@ -38,3 +38,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation that is no snapshot of a longer one, as training text."""
     return chat.format_conversations(read_table(spark, folder, "conversations"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document and its number of similar texts."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents"))
