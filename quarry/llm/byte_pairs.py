@@ -19,7 +19,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from quarry.llm.wordlists import LIST, SLICE_BLOCKS, in_parts, into_blocks, numbers, packed, unpacked
+from quarry.llm.wordlists import LIST, SLICE_BLOCKS, in_parts, into_blocks, numbers, packed, texts_of, unpacked
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space as Unicode defines it, which the pattern's \s stands for.
@@ -34,8 +34,8 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _runs(texts: pd.Series) -> set[str]:
-    return {run for text in texts for run in RUN.findall(text)}
+def _runs(texts: list[str]) -> list[bytes]:
+    return [run.encode() for run in {run for text in texts for run in RUN.findall(text)}]
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], keep_text: bool = False) -> DataFrame:
@@ -46,10 +46,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], keep_text: bool = False) ->
     none.
     """
     blocks, n_blocks = into_blocks(docs)
+    narrow = "<u2" if max(ranks.values()) < 2**16 else "<u4"
 
     def list_words(rows: pd.DataFrame) -> pd.DataFrame:
         block = int(rows["block"].iloc[0])
-        parts = in_parts((run.encode() for run in _runs(rows["text"])), n_blocks)
+        parts = in_parts(_runs(texts_of(rows)), n_blocks)
         return pd.DataFrame([(part, block // SLICE_BLOCKS, block, packed(words)) for part, words in parts.items()],
                             columns=["part", "slice", "block", "words"])
 
@@ -63,19 +64,21 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], keep_text: bool = False) ->
                     known[word] = encoding.encode_ordinary(word.decode())
             ids = [known[word] for word in words]
             answers.append((block, part, np.array([len(i) for i in ids], "<u4").tobytes(),
-                            np.array([i for word in ids for i in word], "<u4").tobytes()))
+                            np.array([i for word in ids for i in word], narrow).tobytes()))
         return pd.DataFrame(answers, columns=["block", "part", "lengths", "ids"])
 
     def reassemble(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        parts = in_parts((run.encode() for run in _runs(rows["text"])), n_blocks)
+        texts = texts_of(rows)
+        parts = in_parts(_runs(texts), n_blocks)
         ids_of: dict[str, bytes] = {}
         for part, lengths, ids in zip(answers["part"], answers["lengths"], answers["ids"], strict=True):
+            ids = numbers(ids, narrow).astype("<i4").tobytes()
             ends = (np.cumsum(numbers(lengths, "<u4")) * 4).tolist()
             for word, start, end in zip(parts[part], [0, *ends], ends, strict=False):
                 ids_of[word.decode()] = ids[start:end]
-        joined = [b"".join(map(ids_of.__getitem__, RUN.findall(text))) for text in rows["text"]]
+        joined = [b"".join(map(ids_of.__getitem__, RUN.findall(text))) for text in texts]
         encoded = pd.DataFrame({"doc_id": rows["doc_id"], "ids": [numbers(ids, "<i4") for ids in joined]})
-        return encoded.assign(text=rows["text"]) if keep_text else encoded
+        return encoded.assign(text=texts) if keep_text else encoded
 
     answers = (blocks.groupBy("block").applyInPandas(list_words, LIST)
                .groupBy("part", "slice").applyInPandas(

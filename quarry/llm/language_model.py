@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.tables import stored
-from quarry.llm.wordlists import LIST, SLICE_BLOCKS, in_parts, into_blocks, numbers, packed, unpacked
+from quarry.llm.wordlists import LIST, SLICE_BLOCKS, in_parts, into_blocks, numbers, packed, texts_of, unpacked
 
 DEPTH = 5
 # A state follows at least this share of all bytes: at most 1 / MIN_SHARE states of each length.
@@ -157,7 +157,7 @@ def score_texts(docs: DataFrame, for_training: Column) -> DataFrame:
     def list_words(rows: pd.DataFrame) -> pd.DataFrame:
         counts: Counter[bytes] = Counter()
         others: set[bytes] = set()
-        for text, learn in zip(rows["text"], rows["for_training"], strict=True):
+        for text, learn in zip(texts_of(rows), rows["for_training"], strict=True):
             (counts if learn else others).update(words_of(text))
         block = int(rows["block"].iloc[0])
         return pd.DataFrame(
@@ -203,7 +203,7 @@ def score_texts(docs: DataFrame, for_training: Column) -> DataFrame:
         return pd.DataFrame(answers, columns=["block", "part", "counts", "scores"])
 
     def score_block(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        texts = [words_of(text) for text in rows["text"]]
+        texts = [words_of(text) for text in texts_of(rows)]
         parts = in_parts({word for text in texts for word in text}, n_blocks)
         order = [word for part in answers["part"] for word in parts[part]]
         place = dict(zip(order, range(len(order)), strict=True))

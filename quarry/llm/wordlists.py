@@ -20,10 +20,12 @@ from collections.abc import Iterable
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_SIGNS = 8_000_000
+BLOCK_SIGNS = 5_000_000
 SLICE_BLOCKS = 4096
 # No UTF-8 text holds this byte.
 BETWEEN = b"\xff"
@@ -32,14 +34,28 @@ LIST = "part int, slice int, block int, words binary"
 
 
 def into_blocks(docs: DataFrame, *more: Column) -> tuple[DataFrame, int]:
-    """Deal doc_id, text and ``more`` to blocks; a null text becomes empty.  Returns the number of blocks too."""
+    """Deal doc_id, text and ``more`` to blocks, and return the number of blocks too.
+
+    Texts are compressed on the way (see texts_of); a null text becomes empty.
+    """
+    @F.pandas_udf("binary")
+    def compressed(texts: pd.Series) -> pd.Series:
+        compressor = zstandard.ZstdCompressor()
+        return texts.map(lambda text: compressor.compress((text or "").encode()))
+
     signs = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = signs // BLOCK_SIGNS + 1
     block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int")
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *more,
+    return docs.select("doc_id", compressed("text").alias("text"), *more,
                        block.alias("block")).repartition(n_blocks, "block"), n_blocks
 
 
+def texts_of(rows: pd.DataFrame) -> list[str]:
+    """The texts of a block's documents."""
+    decompressor = zstandard.ZstdDecompressor()
+    return [decompressor.decompress(text).decode() for text in rows["text"]]
+
+
 def in_parts(words: Iterable[bytes], n_parts: int) -> dict[int, list[bytes]]:
     """Distinct words by part, each part in order: the same lists for the same words."""
     parts: dict[int, list[bytes]] = {}
