@@ -19,7 +19,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from quarry.llm.wordlists import LIST, SLICE_BLOCKS, in_parts, into_blocks, numbers, packed, texts_of, unpacked
+from quarry.llm.wordlists import LIST, SLICE_BLOCKS, in_parts, into_blocks, numbers, packed, pressed, texts_of, unpacked
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space as Unicode defines it, which the pattern's \s stands for.
@@ -63,8 +63,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], keep_text: bool = False) ->
                 if word not in known:
                     known[word] = encoding.encode_ordinary(word.decode())
             ids = [known[word] for word in words]
-            answers.append((block, part, np.array([len(i) for i in ids], "<u4").tobytes(),
-                            np.array([i for word in ids for i in word], narrow).tobytes()))
+            answers.append((block, part, pressed(np.array([len(i) for i in ids], "<u4")),
+                            pressed(np.array([i for word in ids for i in word], narrow))))
         return pd.DataFrame(answers, columns=["block", "part", "lengths", "ids"])
 
     def reassemble(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
@@ -77,7 +77,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], keep_text: bool = False) ->
             for word, start, end in zip(parts[part], [0, *ends], ends, strict=False):
                 ids_of[word.decode()] = ids[start:end]
         joined = [b"".join(map(ids_of.__getitem__, RUN.findall(text))) for text in texts]
-        encoded = pd.DataFrame({"doc_id": rows["doc_id"], "ids": [numbers(ids, "<i4") for ids in joined]})
+        encoded = pd.DataFrame({"doc_id": rows["doc_id"], "ids": [np.frombuffer(ids, "<i4") for ids in joined]})
         return encoded.assign(text=texts) if keep_text else encoded
 
     answers = (blocks.groupBy("block").applyInPandas(list_words, LIST)

@@ -19,7 +19,7 @@ from quarry.llm import (
     byte_pairs, chat, decontamination, language_model, near_duplicates, pseudonyms, quality, secret_scan, toxicity,
     vector_search)
 from quarry.llm.features import fold
-from quarry.llm.tables import stored
+from quarry.llm.tables import small_enough, stored
 from quarry.sources.tables import read_table
 
 # The key of the pseudonyms; set it to a secret to publish the results.
@@ -63,7 +63,7 @@ def _labelled(spark: SparkSession, folder: str, label: str) -> DataFrame:
     """Documents with a label, but for the held-out fifth."""
     labels = (read_table(spark, folder, "labels").select("doc_id", F.col(label).cast("int").alias("label"))
               .where(F.col("label").isin(0, 1) & (fold(F.col("doc_id"), HELD_OUT) != 0)))
-    return read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
+    return read_table(spark, folder, "documents").select("doc_id", "text").join(small_enough(labels), "doc_id")
 
 
 def quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.tables import stored
-from quarry.llm.wordlists import LIST, SLICE_BLOCKS, in_parts, into_blocks, numbers, packed, texts_of, unpacked
+from quarry.llm.wordlists import LIST, SLICE_BLOCKS, in_parts, into_blocks, numbers, packed, pressed, texts_of, unpacked
 
 DEPTH = 5
 # A state follows at least this share of all bytes: at most 1 / MIN_SHARE states of each length.
@@ -161,7 +161,7 @@ def score_texts(docs: DataFrame, for_training: Column) -> DataFrame:
             (counts if learn else others).update(words_of(text))
         block = int(rows["block"].iloc[0])
         return pd.DataFrame(
-            [(part, block // SLICE_BLOCKS, block, packed(words), np.array([counts[w] for w in words], "<i8").tobytes())
+            [(part, block // SLICE_BLOCKS, block, packed(words), pressed(np.array([counts[w] for w in words], "<i8")))
              for part, words in in_parts(counts.keys() | others, n_blocks).items()],
             columns=["part", "slice", "block", "words", "counts"])
 
@@ -171,7 +171,7 @@ def score_texts(docs: DataFrame, for_training: Column) -> DataFrame:
             for word, n in zip(words, numbers(counts, "<i8").tolist(), strict=True):
                 total[word] += n
         words, counts = list(total), np.fromiter(total.values(), "<i8", len(total))
-        return pd.DataFrame([(rows["part"].iloc[0], packed(words), counts.tobytes(),
+        return pd.DataFrame([(rows["part"].iloc[0], packed(words), pressed(counts),
                               int(counts.sum()), int((counts > 0).sum()))],
                             columns=["part", "words", "counts", "n_tokens", "n_words"])
 
@@ -199,7 +199,7 @@ def score_texts(docs: DataFrame, for_training: Column) -> DataFrame:
         answers = []
         for part, block, asked in zip(rows["part"], rows["block"], map(unpacked, rows["words"]), strict=True):
             counts, scores = zip(*map(values.__getitem__, asked), strict=True)
-            answers.append((block, part, np.array(counts, "<i8").tobytes(), np.array(scores, "<f4").tobytes()))
+            answers.append((block, part, pressed(np.array(counts, "<i8")), pressed(np.array(scores, "<f4"))))
         return pd.DataFrame(answers, columns=["block", "part", "counts", "scores"])
 
     def score_block(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 SIZES = (5, 8)
 BUCKETS = 2**20
 SMOOTHING = 1.0
-# Features kept, and labelled rows the regression is fitted on at most (those
-# with the smallest hashes of their ids); the ratios use all labelled rows.
+# Features kept, and labelled rows the regression is fitted on at most (drawn by
+# a hash of their ids); the ratios use all labelled rows.
 FEATURES = 2000
 TRAINING_ROWS = 50_000
 PENALTY = 1e-3
@@ -117,8 +117,9 @@ def train(labelled: DataFrame) -> ToxicityModel:
             found = [number[sequences(text)] for text in rows["text"]]
             yield pd.DataFrame({"label": rows["label"], "features": [f[f >= 0] for f in found]})
 
-    sample = (labelled.select("doc_id", "text", "label").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
-              if labelled.count() > TRAINING_ROWS else labelled)
+    # The hashes of ids are spread evenly, so this takes TRAINING_ROWS texts or a few more or less.
+    share = min(1.0, TRAINING_ROWS / (texts["others"] + texts["toxic"]))
+    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     rows = sample.select("text", "label").mapInPandas(features, "label int, features array<int>").toPandas()
     values = chosen["ratio"].to_numpy()
     weights, base = _fit(list(rows["features"]), rows["label"].to_numpy(float), values)

@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_SIGNS = 5_000_000
+BLOCK_SIGNS = 8_000_000
 SLICE_BLOCKS = 4096
 # No UTF-8 text holds this byte.
 BETWEEN = b"\xff"
@@ -65,12 +65,18 @@ def in_parts(words: Iterable[bytes], n_parts: int) -> dict[int, list[bytes]]:
 
 
 def packed(words: list[bytes]) -> bytes:
-    return BETWEEN.join(words)
+    return pressed(BETWEEN.join(words))
 
 
 def unpacked(words: bytes) -> list[bytes]:
-    return words.split(BETWEEN)
+    return zstandard.decompress(words).split(BETWEEN)
+
+
+def pressed(values: bytes | np.ndarray) -> bytes:
+    """Words or numbers, compressed for the shuffle."""
+    return zstandard.compress(values if isinstance(values, bytes) else values.tobytes())
 
 
 def numbers(values: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(values, kind)
+    """The numbers that were pressed."""
+    return np.frombuffer(zstandard.decompress(values), kind)
