@@ -115,7 +115,7 @@ def grow_tree(vocabulary: DataFrame, n_texts: int) -> SuffixTree:
     spark = vocabulary.sparkSession
     longest = (vocabulary.select("words", "counts").mapInPandas(spell, "size bigint, value bigint, n bigint")
                .union(spark.range(1).select(F.lit(2), F.lit(END), F.lit(n_texts)))
-               .groupBy("size", "value").agg(F.sum("n").alias("n")))
+               .groupBy("size", "value").agg(F.sum("n").alias("n")).where("n > 0"))
     # Every suffix of a context is a context too.
     lengths = F.explode(F.sequence(F.lit(0), (F.col("size") - 1).cast("int")))
     grams = stored(

@@ -100,9 +100,12 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     def number(condition) -> Column:
         return F.size(F.filter(reported, condition)).cast("bigint")
 
+    def of_kind(kind: int) -> Column:
+        return number(lambda s: s["kind"] == kind)
+
     return all_docs.select(
         "doc_id",
-        *[number(lambda s, k=k: s["kind"] == k).alias(f"n_{KINDS[k]}") for k in range(3)],
+        *[of_kind(k).alias(f"n_{KINDS[k]}") for k in range(3)],
         F.sha2(_as_text(base), 256).alias("base_sha256"), _as_text(reported).alias("spans"),
         number(lambda s: s["owners"] == 1).alias("n_live"),
         number(lambda s: s["owners"] >= COPIED_OWNERS).alias("n_copied"))

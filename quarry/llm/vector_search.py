@@ -119,7 +119,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
     """
     known = stored(vectors.where("vector IS NOT NULL AND vec_id IS NOT NULL").select(
         "vec_id", "vector", F.coalesce(is_query, F.lit(False)).alias("is_query")), "vectors")
-    width = known.agg(F.max(F.size("vector"))).first()[0]
+    width = known.agg(F.max(F.size("vector"))).first()[0] or 0
     sample = known.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()
 
     def matrix(column: pd.Series) -> np.ndarray:
