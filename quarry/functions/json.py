@@ -1,8 +1,8 @@
 """JSON payload expressions.
 
-Payloads arrive as JSON text.  They are parsed once into a VARIANT with
-``try_parse_json`` (invalid text gives NULL instead of failing the job) and
-every field is then read with ``variant_get``.
+Payloads arrive as JSON text.  They are parsed once into a VARIANT (text that is
+not exactly one JSON value gives NULL instead of failing the job) and every
+field is then read with ``variant_get``.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Matches a JSON object without members, whatever white space it holds.
-EMPTY_OBJECT = r"^\s*\{\s*\}\s*$"
+# Stands behind a text that is parsed; no JSON text holds it by chance.
+AFTER = "end of the text 5f1d"
 
 
 def col(c: Column | str) -> Column:
@@ -19,8 +19,13 @@ def col(c: Column | str) -> Column:
 
 
 def parse(text: Column | str) -> Column:
-    """JSON text to VARIANT; NULL for NULL or invalid text."""
-    return F.try_parse_json(col(text))
+    """JSON text to VARIANT; NULL for NULL or text that is not exactly one value.
+
+    Spark's parser stops after the first value and ignores what follows.  As
+    the first of two array elements the text must end where the second begins.
+    Of repeated keys the last one counts."""
+    pair = F.try_parse_json(F.concat(F.lit("["), col(text), F.lit(f',"{AFTER}"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == AFTER, at(pair, "$[0]"))
 
 
 def at(variant: Column, path: str) -> Column:
@@ -44,13 +49,13 @@ def json_kind(variant: Column) -> Column:
             .when(k.isNotNull(), F.lit("number")))
 
 
-def null_if_empty_object(text: Column | str) -> Column:
-    """JSON text with an empty object ('{}', '{ }') turned into NULL."""
-    c = col(text)
-    return F.when(~c.rlike(EMPTY_OBJECT), c)
-
-
 def is_present_json(variant: Column) -> Column:
     """False for a missing value, JSON null or an object without members."""
     k = kind_name(variant)
     return F.coalesce((k != "VOID") & (k != "OBJECT<>"), F.lit(False))
+
+
+def present_text(variant: Column, text: Column) -> Column:
+    """``text``, the member's JSON text, or NULL where is_present_json is false.
+    A JSON string keeps its quotes."""
+    return F.when(kind_name(variant) == "STRING", F.to_json(variant)).when(is_present_json(variant), text)

@@ -151,7 +151,8 @@ def hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
     table = MT.hourly_activity(_mart(spark, folder), F.lit(as_of))
     path = new_work_dir(spark, "hourly_activity")
     table.write.mode("overwrite").partitionBy("event_date").parquet(path)
-    return spark.read.parquet(path).select(*table.columns)
+    # With no event in the window there is no file to read a schema from.
+    return spark.read.schema(table.schema).parquet(path).select(*table.columns)
 
 
 def hourly_activity_exact(spark: SparkSession, folder: str) -> DataFrame:

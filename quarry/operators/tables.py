@@ -130,10 +130,16 @@ def _partition_filter(table: Table, values: list[tuple]) -> Column:
     return cond
 
 
+# Signs that Spark writes as % and two hexadecimal digits in a partition folder.
+ESCAPED = {*map(chr, range(1, 32)), *"\"#%'*/:=?\\{[]^", "\x7f"}
+
+
 def _partition_dir(table: Table, value: tuple) -> str:
-    parts = [f"{name}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}"
-             for name, v in zip(table.partition, value)]
-    return "/".join([table.path] + parts)
+    def folder(v) -> str:
+        if v is None or v == "":
+            return "__HIVE_DEFAULT_PARTITION__"
+        return "".join(f"%{ord(sign):02X}" if sign in ESCAPED else sign for sign in str(v))
+    return "/".join([table.path] + [f"{name}={folder(v)}" for name, v in zip(table.partition, value)])
 
 
 def _clear(spark: SparkSession, table: Table, emptied: list[tuple]) -> None:
@@ -179,7 +185,13 @@ def replace_rows(spark: SparkSession, table: Table, removed: DataFrame,
     gone = (gone if null_keys_match else gone.where(not_null)).distinct()
     add = _ordered(added, table)
     parts = list(table.partition)
-    info = (_key_join(target, gone, key, "left_semi", null_keys_match)
+    searched = target
+    if len(key) == 1 and not null_keys_match:
+        # No match lies outside the range of the batch's keys.  Files are sorted
+        # by key, so the scan skips the row groups outside it.
+        low, high = gone.agg(F.min(key[0]), F.max(key[0])).first()
+        searched = target.where(F.col(key[0]).between(F.lit(low), F.lit(high)))
+    info = (_key_join(searched, gone, key, "left_semi", null_keys_match)
             .select(*parts, F.lit(0).alias("adds"))
             .unionByName(add.select(*parts, F.lit(1).alias("adds")))
             .groupBy(*parts).agg(F.max("adds").alias("adds")).collect())

@@ -27,6 +27,8 @@ SQL_SETTINGS = {
     # unaffected (partitions there are far bigger).
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Events may repeat a key; the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Rows may hold texts of 100 KB and more; a Python worker holds a few
     # batches at a time.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",

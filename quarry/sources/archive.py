@@ -24,6 +24,8 @@ from quarry.functions import json as J
 from quarry.schema import ENVELOPE
 
 FILE_NAME = r"^(\d{4}-\d{2}-\d{2})-(\d{1,2})\.json\.gz$"
+# An ISO-8601 date and time; Spark would take a time alone for one of today.
+FULL_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -63,17 +65,13 @@ def _account_ok(v: Column, name: str) -> Column:
     """Object-or-null whose id is an integer or null and whose other members
     are strings or null."""
     k = J.kind_name(J.at(v, f"$.{name}"))
-    inner = F.regexp_extract(k, r"^OBJECT<(.*)>$", 1)
-    members = F.split(inner, ", (?=[^ ]+: )")
+    members = F.map_entries(F.try_variant_get(v, f"$.{name}", "map<string,variant>"))
 
     def member_ok(m: Column) -> Column:
-        mname = F.regexp_extract(m, r"^(.*?): ", 1)
-        mtype = F.regexp_extract(m, r": (.*)$", 1)
-        return F.when(mname == "id", mtype.isin("VOID", *INTEGER_KINDS)).otherwise(
-            mtype.isin("VOID", "STRING"))
+        kind = J.kind_name(m["value"])
+        return F.when(m["key"] == "id", kind.isin("VOID", *INTEGER_KINDS)).otherwise(kind.isin("VOID", "STRING"))
 
-    return (k.isNull() | (k == "VOID")
-            | (k.startswith("OBJECT<") & ((inner == "") | F.forall(members, member_ok))))
+    return k.isNull() | (k == "VOID") | F.coalesce(F.forall(members, member_ok), F.lit(False))
 
 
 def reason_of(text: Column, v: Column) -> Column:
@@ -84,7 +82,8 @@ def reason_of(text: Column, v: Column) -> Column:
     created_kind = J.kind_name(J.at(v, "$.created_at"))
     created = F.try_variant_get(v, "$.created_at", "string")
     created_ok = (created_kind.isNull() | (created_kind == "VOID")
-                  | ((created_kind == "STRING") & created.try_cast("timestamp").isNotNull()))
+                  | ((created_kind == "STRING") & created.rlike(FULL_TIME)
+                     & created.try_cast("timestamp").isNotNull()))
     fields_ok = (_field_ok(v, "id", ("STRING",)) & created_ok
                  & _field_ok(v, "public", ("BOOLEAN",))
                  & _account_ok(v, "repo") & _account_ok(v, "actor") & _account_ok(v, "org"))
@@ -124,9 +123,9 @@ def parse_envelope(valid: DataFrame) -> DataFrame:
     """Valid lines to typed envelope columns with the declared schema (never
     an inferred one).  payload and other stay JSON text, with empty objects
     and JSON null turned into NULL."""
-    parsed = valid.select("*", F.from_json("line", ENVELOPE).alias("e"))
-    payload = J.null_if_empty_object(F.col("e.payload"))
-    other = J.null_if_empty_object(F.col("e.other"))
+    parsed = valid.select("*", F.from_json("line", ENVELOPE).alias("e"), J.parse("line").alias("whole"))
+    payload = J.present_text(J.at(F.col("whole"), "$.payload"), F.col("e.payload"))
+    other = J.present_text(J.at(F.col("whole"), "$.other"), F.col("e.other"))
     return parsed.select(
         *[c for c in valid.columns if c not in ("line", "reason", "v")],
         F.col("e.id").alias("id"), F.col("e.type").alias("type"),
