@@ -12,6 +12,8 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterable
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -34,8 +36,8 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _runs(texts: list[str]) -> list[bytes]:
-    return [run.encode() for run in {run for text in texts for run in RUN.findall(text)}]
+def _distinct(runs: Iterable[list[str]]) -> list[bytes]:
+    return [run.encode() for run in set(chain.from_iterable(runs))]
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], keep_text: bool = False) -> DataFrame:
@@ -50,7 +52,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], keep_text: bool = False) ->
 
     def list_words(rows: pd.DataFrame) -> pd.DataFrame:
         block = int(rows["block"].iloc[0])
-        parts = in_parts(_runs(texts_of(rows)), n_blocks)
+        parts = in_parts(_distinct(map(RUN.findall, texts_of(rows))), n_blocks)
         return pd.DataFrame([(part, block // SLICE_BLOCKS, block, packed(words)) for part, words in parts.items()],
                             columns=["part", "slice", "block", "words"])
 
@@ -69,14 +71,15 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], keep_text: bool = False) ->
 
     def reassemble(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         texts = texts_of(rows)
-        parts = in_parts(_runs(texts), n_blocks)
+        runs = [RUN.findall(text) for text in texts]
+        parts = in_parts(_distinct(runs), n_blocks)
         ids_of: dict[str, bytes] = {}
         for part, lengths, ids in zip(answers["part"], answers["lengths"], answers["ids"], strict=True):
             ids = numbers(ids, narrow).astype("<i4").tobytes()
             ends = (np.cumsum(numbers(lengths, "<u4")) * 4).tolist()
             for word, start, end in zip(parts[part], [0, *ends], ends, strict=False):
                 ids_of[word.decode()] = ids[start:end]
-        joined = [b"".join(map(ids_of.__getitem__, RUN.findall(text))) for text in texts]
+        joined = [b"".join(map(ids_of.__getitem__, found)) for found in runs]
         encoded = pd.DataFrame({"doc_id": rows["doc_id"], "ids": [np.frombuffer(ids, "<i4") for ids in joined]})
         return encoded.assign(text=texts) if keep_text else encoded
 
