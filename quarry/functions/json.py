@@ -59,3 +59,43 @@ def present_text(variant: Column, text: Column) -> Column:
     """``text``, the member's JSON text, or NULL where is_present_json is false.
     A JSON string keeps its quotes."""
     return F.when(kind_name(variant) == "STRING", F.to_json(variant)).when(is_present_json(variant), text)
+
+
+# The pieces of JSON text: strings, numbers and what is between them.
+PIECES = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.E+-]*+|[^"0-9-]++'
+# Escapes of control characters with capital hexadecimal letters.
+CAPITALS = {f"\\u{n:04X}": f"\\u{n:04x}" for n in range(32) if f"{n:04X}" != f"{n:04x}"}
+
+
+def _plain_number(number: Column) -> Column:
+    """A number without exponent or needless zeros; '1.5E-7' becomes '0.00000015'."""
+    whole = F.regexp_replace(number, r"\.0$", "")
+    sign = F.when(number.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_extract(number, r"([0-9.]+)E", 1), r"\.0$|\.", "")
+    power = F.regexp_extract(number, r"E(-?[0-9]+)", 1).try_cast("int")
+    ahead = F.rpad(F.substr(digits, F.lit(1), power + 1), power + 1, "0")
+    behind = F.substr(digits, power + 2)
+    large = F.concat(ahead, F.when(behind != "", F.concat(F.lit("."), behind)).otherwise(""))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(~number.contains("E"), whole).otherwise(
+        F.concat(sign, F.when(power < 0, small).otherwise(large)))
+
+
+def _small_escapes(string: Column) -> Column:
+    for capital, small in CAPITALS.items():
+        # An even number of backslashes before it: the escape is one, not text after a backslash.
+        string = F.regexp_replace(string, r"(?<!\\)((?:\\\\)*)" + "\\" + capital, r"$1\\" + small)
+    return string
+
+
+def text(variant: Column) -> Column:
+    """A VARIANT as JSON text in one fixed form; NULL for JSON null.
+
+    Members are sorted by name, numbers are plain decimals, and control
+    characters are escaped with small hexadecimal letters."""
+    written = F.to_json(variant)
+    pieces = F.transform(F.regexp_extract_all(written, F.lit(PIECES), F.lit(0)), lambda piece: (
+        F.when(piece.startswith('"'), F.when(piece.contains("\\u00"), _small_escapes(piece)).otherwise(piece))
+        .when(piece.rlike("^-?[0-9]"), _plain_number(piece)).otherwise(piece)))
+    unusual = written.rlike(r"\\u00|[0-9]E|\.0(?![0-9])")
+    return F.nullif(F.when(unusual, F.array_join(pieces, "")).otherwise(written), F.lit("null"))

@@ -17,7 +17,7 @@ from quarry.operators import tables as TB
 from quarry.plans import metrics as MT
 from quarry.plans import models as M
 from quarry.plans import profiles as P
-from quarry.plans.staging import flatten, staged_as_text
+from quarry.plans.staging import all_staged, flatten, staged_as_text
 from quarry.schema import FACT_COLUMNS, MART_COLUMNS, REPO_COLUMNS, USER_COLUMNS
 from quarry.session import new_work_dir
 from quarry.sources.tables import landing_events, latest_run_ts
@@ -82,6 +82,11 @@ def staged_pull_request_events(spark: SparkSession, folder: str) -> DataFrame:
     return staged_as_text(landing_events(spark, folder), "PullRequestEvent")
 
 
+def staged_event_views(spark: SparkSession, folder: str) -> DataFrame:
+    """The staging views of all registered types, created by name and read as one table."""
+    return all_staged(landing_events(spark, folder))
+
+
 def build_fact_events(spark: SparkSession, folder: str) -> DataFrame:
     """The event fact over the 13 fact types, written by day of created_at."""
     return write_by_day(spark, _fact(spark, folder), "fact_events", "created_at",

@@ -5,6 +5,7 @@ from collections import Counter
 from decimal import Decimal
 
 from quarry.jobs import models as J
+from quarry.functions import json as JF
 from quarry.plans.staging import PAYLOAD_PARTS
 from tests.conftest import data_dir, duckdb_rows
 
@@ -39,3 +40,29 @@ def test_pull_request_parts_round_trip(spark):
     actual = Counter(json.dumps([r.id] + [_load(r[c]) for c in parts], sort_keys=True)
                      for r in got)
     assert actual == expected
+
+
+def test_json_text_has_one_form(spark):
+    # Made up for the test: odd numbers, control characters, repeated and unsorted members.
+    cases = {
+        '{"b": 10.0, "a": {"d": 1.10, "c": -2}}': '{"a":{"c":-2,"d":1.1},"b":10}',
+        '[1e2, 1.5e-7, -2.5E10, 1.25e1, 0.5]': '[100,0.00000015,-25000000000,12.5,0.5]',
+        '{"a": 1, "a": "1.0E5"}': '{"a":"1.0E5"}',
+        r'["\u001F\n", "\\u001F", "\/é"]': r'["\u001f\n","\\u001F","/é"]',
+        'null': None, '{} {}': None,
+    }
+    rows = spark.createDataFrame([(text,) for text in cases], "given string")
+    got = {r.given: r.text for r in rows.select("given", JF.text(JF.parse("given")).alias("text")).collect()}
+    assert got == cases
+
+
+def test_every_registered_type_has_a_view(spark):
+    folder = data_dir("odd")
+    rows = J.staged_event_views(spark, folder)
+    types = ("CommitCommentEvent", "IssuesEvent", "IssueCommentEvent", "PullRequestEvent",
+             "PullRequestReviewCommentEvent")
+    got = Counter(r.event_type for r in rows.select("event_type").collect())
+    want = dict(duckdb_rows(folder, "SELECT type, count(*) FROM landing_events GROUP BY type"))
+    assert len(got) > len(types) and all(want[t] == n for t, n in got.items())
+    assert "issue_user_json" in spark.table("staged_issues_event").columns
+    assert "user_json" not in spark.table("staged_push_event").columns
