@@ -13,7 +13,7 @@ def _stars(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select("b", "a"))
     least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
     return (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-            .union(least.where("a != least")).distinct())
+            .union(least.where("a != least")))
 
 
 def _smaller_stars(edges: DataFrame) -> DataFrame:
@@ -23,23 +23,26 @@ def _smaller_stars(edges: DataFrame) -> DataFrame:
             .union(least).distinct())
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node hangs on one node only, and that one on none."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("above")).union(
+        edges.select("b", F.lit(0)))
+    return ends.groupBy("node").agg(F.sum("above").alias("above"), F.min("above").alias("least")).where(
+        "above > 1 OR (above = 1 AND least = 0)").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node of ``edges`` (two columns of ids): node, component.
 
     The component is its smallest node.  The two star steps alternate until
-    nothing changes, which takes a number of rounds logarithmic in the number
+    only stars are left, which takes a number of rounds logarithmic in the number
     of nodes; each round is written to the shared folder.
     """
     first, second = edges.columns
     a, b = F.col(first), F.col(second)
     edges = stored(edges.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
                    .distinct(), "edges")
-    state = None
-    while True:
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == state:
-            break
-        state = now
+    while not _are_stars(edges):
         edges = stored(_smaller_stars(_stars(edges)), "edges")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct())
