@@ -13,6 +13,10 @@ addresses and calendar dates from 1900-01-01 to 2100-04-25.  (A date written
 with slashes is read month first, or day first where only that is valid, so a
 date of either reading may get the same pseudonym text.)
 
+Digits that stand beside other numbers, such as a card number before its expiry
+date, form one run.  The run ends where a value of another format begins, and
+the card numbers are searched for inside it.
+
 Everything is built from Spark SQL functions and needs no shuffle.
 """
 
@@ -33,9 +37,14 @@ DATE = (r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}"
 SOCIAL = r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])"
 PHONE = (r"(?<![0-9+.-])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
          r"(?![0-9-]|\.[0-9])")
-CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
+# 13 or more digits, up to the next value of another format.
+RUN = (rf"(?<![0-9])[0-9](?:(?:[ -](?!{'|'.join([EMAIL, IPV4, DATE, SOCIAL, PHONE])}))?+[0-9]){{12,}}+")
+# A card number beside others: in one piece, or in groups of four to six digits
+# that do not start with a year.  Alone it may be grouped in any way.
+CARD = r"^[ -]?(?:[0-9]{13,19}|(?!19|20)[0-9]{4}(?:[ -][0-9]{4,6}){1,3}(?:[ -][0-9]{1,6})?)$"
+CARD_GROUPS = 5
 # The look-ahead spares most positions of a text the longer patterns.
-ANY_VALUE = f"(?=[0-9(+])(?:{'|'.join([IPV4, DATE, SOCIAL, PHONE, CARD])})|{EMAIL}"
+ANY_VALUE = f"{EMAIL}|(?=[0-9(+])(?:{'|'.join([IPV4, DATE, SOCIAL, PHONE, RUN])})"
 
 # Days from 1900-01-01 on which dates are permuted: a product of two sizes
 # that a two-part Feistel network covers exactly.
@@ -157,14 +166,51 @@ def _social(value: Column, key: str) -> Column:
     return _fill_digits(value, permute_digits(F.regexp_replace(value, "-", ""), key, "social"))
 
 
+def _is_card(value: Column) -> Column:
+    """Whether the value has 13 to 19 digits and the last one is their check digit."""
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    last = F.length(digits)
+    return F.when(last.between(13, 19), F.substr(digits, last) == _check_digit(
+        F.substr(digits, F.lit(1), last - 1))).otherwise(False)
+
+
 def _card(value: Column, key: str) -> Column:
     """All digits but the last are permuted; the check digit is computed anew."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     payload = F.substr(digits, F.lit(1), F.length(digits) - 1)
-    renewed = _bind(permute_digits(payload, key, "card"),
-                    lambda new: F.concat(new, _check_digit(new)))
-    return F.when(F.substr(digits, F.length(digits)) == _check_digit(payload),
-                  _fill_digits(value, renewed)).otherwise(value)
+    return _fill_digits(value, _bind(permute_digits(payload, key, "card"),
+                                     lambda new: F.concat(new, _check_digit(new))))
+
+
+def _cards(run: Column, key: str) -> Column:
+    """The run with its card numbers replaced, and how many they are.
+
+    From left to right, the longest card number that starts at a group of
+    digits is taken.
+    """
+    groups = F.regexp_extract_all(run, F.lit("[ -]?[0-9]+"), F.lit(0))
+
+    def search(known: Column) -> Column:
+        def joined(first: Column, n: Column) -> Column:
+            return F.array_join(F.slice(known, first, n), "")
+
+        def step(done: Column, first: Column) -> Column:
+            sizes = F.filter(F.sequence(F.lit(CARD_GROUPS), F.lit(1), F.lit(-1)), lambda n: (
+                (first + n <= F.size(known) + 1) & joined(first, n).rlike(CARD) & _is_card(joined(first, n))))
+            return F.when(first < done["next"], done).otherwise(_bind(
+                F.coalesce(F.get(sizes, F.lit(0)), F.lit(0)), lambda n: F.struct(
+                    F.concat(done["text"], F.when(n > 0, _card(joined(first, n), key))
+                             .otherwise(F.get(known, first - 1))).alias("text"),
+                    (first + F.greatest(n, F.lit(1))).alias("next"),
+                    (done["n"] + F.when(n > 0, 1).otherwise(0)).alias("n"))))
+
+        start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"), F.lit(0).alias("n"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(known)), start, step,
+                           lambda done: F.struct(done["text"].alias("text"), done["n"].alias("n")))
+
+    return _bind(_bind(groups, search), lambda found: (
+        F.when((found["n"] == 0) & _is_card(run), F.struct(_card(run, key).alias("text"), F.lit(1).alias("n")))
+        .otherwise(found)))
 
 
 def _date(value: Column, key: str) -> Column:
@@ -193,11 +239,14 @@ def _date(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one value that ANY_VALUE matched, by its format."""
+    """What replaces a text that ANY_VALUE matched, by its format, and the number of values changed."""
+    def single(new: Column) -> Column:
+        return _bind(new, lambda text: F.struct(text.alias("text"), (text != value).cast("int").alias("n")))
+
     kinds = [(EMAIL, _email), (IPV4, _ipv4), (DATE, _date), (SOCIAL, _social), (PHONE, _phone)]
     return reduce(
-        lambda rest, kind: F.when(value.rlike(f"^(?:{kind[0]})$"), kind[1](value, key)).otherwise(rest),
-        reversed(kinds), _card(value, key))
+        lambda rest, kind: F.when(value.rlike(f"^(?:{kind[0]})$"), single(kind[1](value, key))).otherwise(rest),
+        reversed(kinds), _cards(value, key))
 
 
 def pseudonymise(docs: DataFrame, key: str, text: str = "text",
@@ -214,10 +263,10 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text",
     found = F.regexp_extract_all(searched, F.lit(ANY_VALUE), F.lit(0))
     # The text between two values, then the value's pseudonym, and so on.
     pairs = F.zip_with(F.split(searched, ANY_VALUE, -1),
-                       F.transform(found, lambda value: pseudonym(value, key)),
+                       F.transform(found, lambda value: pseudonym(value, key)["text"]),
                        lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
     columns = {text: F.coalesce(F.array_join(pairs, ""), body)}
     if count:
-        changed = F.filter(found, lambda value: pseudonym(value, key) != value)
-        columns[count] = F.coalesce(F.size(changed), F.lit(0))
+        changed = F.transform(found, lambda value: pseudonym(value, key)["n"])
+        columns[count] = F.coalesce(F.aggregate(changed, F.lit(0), lambda total, n: total + n), F.lit(0))
     return docs.withColumns(columns)

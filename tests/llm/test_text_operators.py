@@ -47,6 +47,24 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert new[1].split(", ")[1] == new[5].split()[1] != "10.2.3.4"
 
 
+def test_values_beside_other_numbers_are_replaced(spark):
+    card, social = "4111111111111111", "123-45-6789"
+    spaced = "4111 1111 1111 1111"
+    texts = [card, f"{card} 12/27", f"{spaced} 123", f"2023 {social}", f"{social}", f"2023 {spaced} {spaced}", f"{card} 10.2.3.4",
+             "1234567890123 7ann@mail.example.com", "1234567890123@mail.example.com", "4111 1111 1111 1112 123", "7 " * 20_000]
+    rows = pseudonyms.pseudonymise(documents(spark, texts), "key", count="n").orderBy("doc_id").collect()
+    new = [row["text"] for row in rows]
+    assert [row["n"] for row in rows] == [1, 1, 1, 1, 1, 2, 2, 1, 1, 0, 0]
+    other = new[0]
+    grouped = " ".join(other[i:i + 4] for i in range(0, 16, 4))
+    assert other != card and new[4] != social
+    assert new[1:4] == [f"{other} 12/27", f"{grouped} 123", f"2023 {new[4]}"]
+    assert new[5] == f"2023 {grouped} {grouped}"
+    assert new[6].startswith(f"{other} ") and "10.2.3.4" not in new[6]
+    assert new[7].startswith("1234567890123 ") and "7ann" not in new[7]
+    assert "1234567890123" not in new[8] and new[9:] == texts[9:]
+
+
 def test_digit_permutation_is_one_to_one(spark):
     column = pseudonyms.permute_digits(F.lpad(F.col("id").cast("string"), 3, "0"), "key", "test")
     new = [row[0] for row in spark.range(1000).select(column).collect()]
