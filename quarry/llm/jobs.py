@@ -55,7 +55,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The secrets of every document, judged by how many sources show them."""
+    """The secrets of every document, judged by how many sources and documents show them."""
     return secret_scan.scan_secrets(read_table(spark, folder, "documents"))
 
 

@@ -1,9 +1,9 @@
 """Find credentials in texts and tell live ones from copied examples.
 
-A key that many owners' repositories show is an example from some manual; one
-that a single owner has is likely live.  So every candidate is hashed, the
-hashes are counted over the whole corpus by distinct repository and owner, and
-the counts judge the candidates.
+A key that many owners or many repositories show is an example from some
+manual; any other is likely live.  So every candidate is hashed, the hashes are
+counted over the whole corpus by distinct repository and owner, and both counts
+judge the candidates.
 
 Kinds of candidates, in reporting order:
 
@@ -11,8 +11,8 @@ Kinds of candidates, in reporting order:
 - access: an access key id, AKIA and at least 16 capitals or digits
 - hex: a run of 24 or more lower-case hexadecimal digits
 - random: a word of 20 or more signs that mixes capitals, small letters and
-  digits; such words may be anything, so only those of a single owner are
-  reported, outside the other candidates
+  digits; such words may be anything, so only those that are no copied examples
+  are reported, outside the other candidates
 """
 
 from __future__ import annotations
@@ -32,8 +32,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
 KINDS = ("assign", "access", "hex", "random")
-# From this many owners on, a value is a copied example.
+# From this many owners on, or this many repositories of any owners, a value is a copied example.
 COPIED_OWNERS = 3
+COPIED_REPOSITORIES = 5
 
 SPAN = "struct<start:int,kind:int,end:int,hash:string>"
 
@@ -70,8 +71,9 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     - doc_id; n_assign, n_access, n_hex: spans of those kinds
     - base_sha256: hash of their spans, written kind:start:end and comma-joined
     - spans: all spans, those of kind random included
-    - n_live: spans whose value a single owner has
-    - n_copied: spans whose value COPIED_OWNERS or more owners have
+    - owners, repositories: how many have the value of each span, in the order of spans
+    - n_copied: spans whose value COPIED_OWNERS or COPIED_REPOSITORIES or more have
+    - n_live: all other spans
 
     A null text counts as empty; a text without secrets gives zeros.
     """
@@ -90,11 +92,15 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
                  .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
     judged = (single.withColumn("hash", F.col("span.hash")).join(frequency, "hash")
               .groupBy("doc_id").agg(F.sort_array(F.collect_list(
-                  F.struct("span.start", "span.kind", "span.end", "owners"))).alias("judged")))
+                  F.struct("span.start", "span.kind", "span.end", "owners", "repositories"))).alias("judged")))
     all_docs = scanned.select("doc_id").join(judged, "doc_id", "left")
 
-    judged = F.coalesce("judged", F.array().cast("array<struct<start:int,kind:int,end:int,owners:bigint>>"))
-    reported = F.filter(judged, lambda s: (s["kind"] < 3) | (s["owners"] == 1))
+    def copied(s: Column) -> Column:
+        return (s["owners"] >= COPIED_OWNERS) | (s["repositories"] >= COPIED_REPOSITORIES)
+
+    judged = F.coalesce("judged", F.array().cast(
+        "array<struct<start:int,kind:int,end:int,owners:bigint,repositories:bigint>>"))
+    reported = F.filter(judged, lambda s: (s["kind"] < 3) | ~copied(s))
     base = F.filter(judged, lambda s: s["kind"] < 3)
 
     def number(condition) -> Column:
@@ -107,5 +113,5 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
         "doc_id",
         *[of_kind(k).alias(f"n_{KINDS[k]}") for k in range(3)],
         F.sha2(_as_text(base), 256).alias("base_sha256"), _as_text(reported).alias("spans"),
-        number(lambda s: s["owners"] == 1).alias("n_live"),
-        number(lambda s: s["owners"] >= COPIED_OWNERS).alias("n_copied"))
+        reported["owners"].alias("owners"), reported["repositories"].alias("repositories"),
+        number(lambda s: ~copied(s)).alias("n_live"), number(copied).alias("n_copied"))

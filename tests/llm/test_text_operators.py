@@ -86,6 +86,16 @@ def test_secrets_are_judged_by_owners(spark):
     assert rows[7]["spans"] == "access:0:20,random:25:52"
 
 
+def test_secrets_are_judged_by_repositories_too(spark):
+    manual, shared = "c3" * 12, "Zx9" + "aB3" * 8
+    rows = [(i, manual, "one owner") for i in range(6)] + [(6, shared, "first"), (7, shared, "second")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    found = secret_scan.scan_secrets(docs).orderBy("doc_id").collect()
+    assert [(r["n_live"], r["n_copied"], r["owners"], r["repositories"]) for r in found] == (
+        [(0, 1, [1], [6])] * 6 + [(1, 0, [2], [2])] * 2)
+    assert found[7]["spans"] == "random:0:27"
+
+
 # ---------------------------------------------------------------- search
 
 
