@@ -229,6 +229,19 @@ def test_text_scores(spark):
     assert all(r["score"] < 0 for r in rows)
 
 
+def test_text_scores_depend_on_the_order_of_words(spark):
+    texts = ["red fox runs home"] * 40 + ["home runs fox red"]
+    rows = language_model.score_texts(documents(spark, texts), F.col("doc_id") < 40).orderBy("doc_id").collect()
+    assert rows[0]["base_score"] == pytest.approx(rows[40]["base_score"])
+    assert rows[0]["score"] > rows[40]["score"] + 3
+
+
+def test_rare_contexts_stay_states_in_a_large_corpus(spark):
+    texts = ["qxjv zkwp"] * 20 + ["ab cd " * 600_000]
+    rows = language_model.score_texts(documents(spark, texts), F.lit(True)).orderBy("doc_id").collect()
+    assert rows[0]["score"] > -1
+
+
 # -------------------------------------------------------------------- chat
 
 
