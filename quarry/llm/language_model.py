@@ -50,17 +50,16 @@ def grams_of(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """For each symbol of the texts, the gram that ends with it, packed into a
     number; and the number of symbols of each text."""
     spelt = [b" ".join(words) for words in texts]
-    data = np.frombuffer(END * DEPTH + b"".join([text + END * DEPTH for text in spelt]), np.uint8)
+    data = END * DEPTH + b"".join([text + END * DEPTH for text in spelt])
     sizes = np.fromiter(map(len, spelt), np.int64, len(spelt)) + 1
     # Of the ends between two texts, only the first is a symbol of a text.
     symbols = np.ones(len(data) - DEPTH, bool)
     last = np.cumsum(sizes + DEPTH - 1) - DEPTH
     for k in range(1, DEPTH):
         symbols[last + k] = False
-    grams = np.zeros(len(symbols), np.int64)
-    for k in range(DEPTH + 1):
-        grams |= data[DEPTH - k:len(data) - k].astype(np.int64) << (8 * k)
-    return grams[symbols], sizes
+    # The eight bytes from each place on, read as one number, less those after the gram.
+    eight = np.ndarray(len(symbols), ">u8", data + bytes(8), strides=(1,))
+    return (eight[symbols] >> (8 * (7 - DEPTH))).astype(np.int64), sizes
 
 
 def ending(grams: np.ndarray, length: int) -> np.ndarray:
@@ -194,10 +193,11 @@ def score_texts(docs: DataFrame, for_training: Column) -> DataFrame:
     def score_block(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         texts = [words_of(text) for text in texts_of(rows)]
         grams, sizes = grams_of(texts)
-        distinct, place = np.unique(grams, return_inverse=True)
-        places, scores = dict(gram_parts(distinct, n_blocks)), np.zeros(len(distinct))
+        place, distinct = pd.factorize(grams)
+        order = np.argsort(distinct)
+        places, scores = dict(gram_parts(distinct[order], n_blocks)), np.zeros(len(distinct))
         for part, found in answers.loc[answers["is_gram"], ["part", "answers"]].itertuples(index=False):
-            scores[places[part]] = numbers(found, "<f4")
+            scores[order[places[part]]] = numbers(found, "<f4")
         likelihood = np.add.reduceat(scores[place], np.cumsum(sizes) - sizes)
 
         answers = answers[~answers["is_gram"]]
