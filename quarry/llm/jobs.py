@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (
-    byte_pairs, chat, decontamination, language_model, near_duplicates, pseudonyms, quality, secret_scan, toxicity,
-    vector_search)
+    byte_pairs, chat, decontamination, hash_forest, language_model, lexical_search, near_duplicates, pseudonyms, quality,
+    secret_scan, spelling, toxicity, vector_search)
 from quarry.llm.features import fold
 from quarry.llm.tables import small_enough, stored
 from quarry.sources.tables import read_table
@@ -120,3 +120,19 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read_table(spark, folder, "embeddings").select(
         "vec_id", vector_search.whole_numbers(F.col("embedding")).alias("vector"))
     return vector_search.nearest_vectors(vectors, F.col("vec_id") % 50 == 0)
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty embeddings nearest to every twentieth one, by inner product."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return hash_forest.nearest_vectors(vectors, F.col("vec_id") % 20 == 0)
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of all documents, each with the more frequent word it is a variant of."""
+    return spelling.group_variants(spelling.letter_runs(read_table(spark, folder, "documents")))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that share the weightiest terms with each benchmark item."""
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
