@@ -3,8 +3,11 @@
 A pre-token's ids depend on its text alone, so each distinct one is encoded
 once for the whole corpus and its ids are joined back (see wordlists).  The
 unit exchanged is a run of signs without white space, with one space before it
-if there is one: pre-tokens never cross its borders.  Decoding looks every id
-up in the table of token bytes, which has one row per id of the vocabulary.
+if there is one: pre-tokens never cross its borders.  Decoding joins the ids to
+the table of token bytes, which has one row per id of the vocabulary.
+
+Ids are stored as unsigned 32-bit numbers, little-endian, one after the other:
+``numpy.frombuffer(ids, "<u4")`` reads them.
 """
 
 from __future__ import annotations
@@ -19,13 +22,15 @@ import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql import functions as F
 
 from quarry.llm.wordlists import LIST, SLICE_BLOCKS, in_parts, into_blocks, numbers, packed, pressed, texts_of, unpacked
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space as Unicode defines it, which the pattern's \s stands for.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# Ids that are decoded together.
+TOGETHER = 50_000
 RUN = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 
@@ -40,14 +45,37 @@ def _distinct(runs: Iterable[list[str]]) -> list[bytes]:
     return [run.encode() for run in set(chain.from_iterable(runs))]
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], keep_text: bool = False) -> DataFrame:
-    """Token ids of every whole text: doc_id, ids (array<int>), and text if it is to be kept.
+class TokenBytes:
+    """The table of token bytes: all of them in one row, and where each id's begin and end."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        token_of = {rank: token for token, rank in ranks.items()}
+        tokens = [token_of.get(rank, b"") for rank in range(max(token_of, default=-1) + 1)]
+        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+        self.sizes = np.array([len(token) for token in tokens], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def join(self, ids: bytes) -> bytes:
+        """What the ids stand for, joined some thousands at a time."""
+        def some(ids: np.ndarray) -> bytes:
+            sizes = self.sizes[ids]
+            shift = self.starts[ids] - (np.cumsum(sizes) - sizes)
+            return self.data[np.repeat(shift, sizes) + np.arange(sizes.sum())].tobytes()
+
+        numbered = np.frombuffer(ids, "<u4")
+        return b"".join(some(numbered[i:i + TOGETHER]) for i in range(0, len(numbered), TOGETHER))
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Token ids of every whole text and back: doc_id, ids, n_tokens, decoded, is_exact.
 
     ``docs`` has doc_id and text; other columns are ignored.  The ids are those
     of the tiktoken library without special tokens.  A null or empty text has
-    none.
+    none.  decoded holds the bytes that the ids stand for; is_exact tells whether
+    they are the text's.
     """
     blocks, n_blocks = into_blocks(docs)
+    token_bytes = TokenBytes(ranks)
     narrow = "<u2" if max(ranks.values()) < 2**16 else "<u4"
 
     def list_words(rows: pd.DataFrame) -> pd.DataFrame:
@@ -75,33 +103,32 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], keep_text: bool = False) ->
         parts = in_parts(_distinct(runs), n_blocks)
         ids_of: dict[str, bytes] = {}
         for part, lengths, ids in zip(answers["part"], answers["lengths"], answers["ids"], strict=True):
-            ids = numbers(ids, narrow).astype("<i4").tobytes()
+            ids = numbers(ids, narrow).astype("<u4").tobytes()
             ends = (np.cumsum(numbers(lengths, "<u4")) * 4).tolist()
             for word, start, end in zip(parts[part], [0, *ends], ends, strict=False):
                 ids_of[word.decode()] = ids[start:end]
         joined = [b"".join(map(ids_of.__getitem__, found)) for found in runs]
-        encoded = pd.DataFrame({"doc_id": rows["doc_id"], "ids": [np.frombuffer(ids, "<i4") for ids in joined]})
-        return encoded.assign(text=texts) if keep_text else encoded
+        decoded = [token_bytes.join(ids) for ids in joined]
+        return pd.DataFrame({
+            "doc_id": rows["doc_id"], "ids": joined, "n_tokens": [len(ids) // 4 for ids in joined], "decoded": decoded,
+            "is_exact": [text.encode() == data for text, data in zip(texts, decoded, strict=True)]})
 
     answers = (blocks.groupBy("block").applyInPandas(list_words, LIST)
                .groupBy("part", "slice").applyInPandas(
                    encode_words, "block int, part int, lengths binary, ids binary"))
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
-        reassemble, "doc_id bigint, ids array<int>" + (", text string" if keep_text else ""))
+        reassemble, "doc_id bigint, ids binary, n_tokens bigint, decoded binary, is_exact boolean")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Add ``bytes``: what the ids of column ids stand for; null ids stay null.
+    """Add ``decoded``: the bytes that the ids of column ids stand for; null ids stay null.
 
     The bytes are UTF-8 if the ids encode a whole text.
     """
-    table = [b""] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        table[rank] = token
+    token_bytes = TokenBytes(ranks)
 
-    def look_up(batches):
-        for rows in batches:
-            yield rows.assign(bytes=[None if ids is None else b"".join(map(table.__getitem__, ids.tolist()))
-                                     for ids in rows["ids"]])
+    @F.pandas_udf("binary")
+    def join(column: pd.Series) -> pd.Series:
+        return column.map(lambda ids: None if ids is None else token_bytes.join(ids))
 
-    return encoded.mapInPandas(look_up, StructType([*encoded.schema.fields, StructField("bytes", BinaryType())]))
+    return encoded.withColumn("decoded", join("ids"))

@@ -8,10 +8,7 @@ the other tables named in the function.  Jobs with trained models learn from
 from __future__ import annotations
 
 import os
-from hashlib import sha256
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,15 +93,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document: token counts and digests of ids and decoded bytes."""
-    ranks = byte_pairs.read_ranks()
-
-    @F.pandas_udf("string")
-    def ids_digest(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda i: sha256(np.asarray(i, "<u4").tobytes()).hexdigest())
-
-    decoded = byte_pairs.decode(byte_pairs.encode(read_table(spark, folder, "documents"), ranks), ranks)
-    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-                          ids_digest("ids").alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+    encoded = byte_pairs.encode(read_table(spark, folder, "documents"), byte_pairs.read_ranks())
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:

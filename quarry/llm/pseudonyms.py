@@ -8,7 +8,8 @@ different values never share one.  Values that fail their format's own check
 February) are not personal data and stay as they are.
 
 Formats: e-mail addresses (the part before the @; the mail domain stays),
-payment card numbers, telephone numbers, US social security numbers, IPv4
+payment card numbers, telephone numbers (with a country code, or ten digits
+grouped the North American way), US social security numbers, IPv4
 addresses and calendar dates from 1900-01-01 to 2100-04-25.  (A date written
 with slashes is read month first, or day first where only that is valid, so a
 date of either reading may get the same pseudonym text.)
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]++\.(?=[A-Za-z0-9]))++[A-Za-z]{2,}"
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 IPV4 = rf"(?<![0-9.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?[0-9])"
 DATE = (r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}"
@@ -37,6 +38,8 @@ DATE = (r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}"
 SOCIAL = r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])"
 PHONE = (r"(?<![0-9+.-])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
          r"(?![0-9-]|\.[0-9])")
+# With a country code, 8 to 15 digits in any grouping.
+WORLD = r"(?<![0-9+])\+[0-9](?:[ .()-]{0,2}[0-9]){7,14}(?![0-9])"
 # 13 or more digits, up to the next value of another format.
 RUN = (rf"(?<![0-9])[0-9](?:(?:[ -](?!{'|'.join([EMAIL, IPV4, DATE, SOCIAL, PHONE])}))?+[0-9]){{12,}}+")
 # A card number beside others: in one piece, or in groups of four to six digits
@@ -44,7 +47,7 @@ RUN = (rf"(?<![0-9])[0-9](?:(?:[ -](?!{'|'.join([EMAIL, IPV4, DATE, SOCIAL, PHON
 CARD = r"^[ -]?(?:[0-9]{13,19}|(?!19|20)[0-9]{4}(?:[ -][0-9]{4,6}){1,3}(?:[ -][0-9]{1,6})?)$"
 CARD_GROUPS = 5
 # The look-ahead spares most positions of a text the longer patterns.
-ANY_VALUE = f"{EMAIL}|(?=[0-9(+])(?:{'|'.join([IPV4, DATE, SOCIAL, PHONE, RUN])})"
+ANY_VALUE = f"{EMAIL}|(?=[0-9(+])(?:{'|'.join([IPV4, DATE, SOCIAL, PHONE, WORLD, RUN])})"
 
 # Days from 1900-01-01 on which dates are permuted: a product of two sizes
 # that a two-part Feistel network covers exactly.
@@ -162,8 +165,25 @@ def _phone(value: Column, key: str) -> Column:
     return F.concat(prefix, _fill_digits(local, permute_digits(digits, key, "phone")))
 
 
+def _world(value: Column, key: str) -> Column:
+    """The first one to three digits, which hold the country code, stay."""
+    prefix = F.regexp_extract(value, r"^\+[0-9]{1,3}", 0)
+    local = F.substr(value, F.length(prefix) + 1)
+    return F.concat(prefix, _fill_digits(local, permute_digits(F.regexp_replace(local, "[^0-9]", ""), key, "world")))
+
+
 def _social(value: Column, key: str) -> Column:
-    return _fill_digits(value, permute_digits(F.regexp_replace(value, "-", ""), key, "social"))
+    """Permute the valid numbers: 898 areas, and 99 groups of 9999 numbers in each."""
+    area, group, serial = [F.split_part(value, F.lit("-"), F.lit(i)).cast("bigint") for i in (1, 2, 3)]
+
+    def mix(a: Column, b: Column, turn: Column) -> Column:
+        return (a + _keyed_number(key, F.lit("social"), turn, b)) % F.when(turn % 2 == 1, 898).otherwise(99 * 9999)
+
+    def join(a: Column, b: Column) -> Column:
+        parts = [(a + F.when(a < 665, 1).otherwise(2), 3), (F.floor(b / 9999) + 1, 2), (b % 9999 + 1, 4)]
+        return F.concat_ws("-", *[F.lpad(part.cast("string"), size, "0") for part, size in parts])
+
+    return _rounds(area - F.when(area < 666, 1).otherwise(2), (group - 1) * 9999 + serial - 1, mix, join)
 
 
 def _is_card(value: Column) -> Column:
@@ -208,7 +228,10 @@ def _cards(run: Column, key: str) -> Column:
         return F.aggregate(F.sequence(F.lit(1), F.size(known)), start, step,
                            lambda done: F.struct(done["text"].alias("text"), done["n"].alias("n")))
 
-    return _bind(_bind(groups, search), lambda found: (
+    # Without 13 digits in a row or two groups of four, only the whole run may be a card number.
+    held = F.when(run.rlike("[0-9]{13}|[0-9]{4}[ -][0-9]{4}"), _bind(groups, search)).otherwise(
+        F.struct(run.alias("text"), F.lit(0).alias("n")))
+    return _bind(held, lambda found: (
         F.when((found["n"] == 0) & _is_card(run), F.struct(_card(run, key).alias("text"), F.lit(1).alias("n")))
         .otherwise(found)))
 
@@ -243,7 +266,7 @@ def pseudonym(value: Column, key: str) -> Column:
     def single(new: Column) -> Column:
         return _bind(new, lambda text: F.struct(text.alias("text"), (text != value).cast("int").alias("n")))
 
-    kinds = [(EMAIL, _email), (IPV4, _ipv4), (DATE, _date), (SOCIAL, _social), (PHONE, _phone)]
+    kinds = [(EMAIL, _email), (IPV4, _ipv4), (DATE, _date), (SOCIAL, _social), (PHONE, _phone), (WORLD, _world)]
     return reduce(
         lambda rest, kind: F.when(value.rlike(f"^(?:{kind[0]})$"), single(kind[1](value, key))).otherwise(rest),
         reversed(kinds), _cards(value, key))

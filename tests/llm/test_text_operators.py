@@ -65,6 +65,18 @@ def test_values_beside_other_numbers_are_replaced(spark):
     assert "1234567890123" not in new[8] and new[9:] == texts[9:]
 
 
+def test_pseudonyms_are_valid_in_their_format(spark):
+    socials = [f"{area:03}-{group:02}-{serial:04}" for area in (1, 665, 667, 899) for group in (1, 99) for serial in range(1, 100)]
+    world = ["+49 30 12345678", "+33 6 12 34 56 78", "+442071234567"]
+    texts = socials + world + ["a@" + "b." * 50_000 + "com", "123-45-6789 " * 5_000]
+    new = [r["text"] for r in pseudonyms.pseudonymise(documents(spark, texts), "key").orderBy("doc_id").collect()]
+    valid = [re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", text) for text in new[:len(socials)]]
+    assert all(valid) and len(set(new[:len(socials)])) == len(socials)
+    for old, text in zip(world, new[len(socials):], strict=False):
+        assert text != old and text[:3] == old[:3] and re.sub(r"\d", "0", text) == re.sub(r"\d", "0", old)
+    assert new[-2][1:] == texts[-2][1:] and len(set(new[-1].split())) == 1
+
+
 def test_digit_permutation_is_one_to_one(spark):
     column = pseudonyms.permute_digits(F.lpad(F.col("id").cast("string"), 3, "0"), "key", "test")
     new = [row[0] for row in spark.range(1000).select(column).collect()]
@@ -132,9 +144,11 @@ def test_tokens_round_trip(spark):
     texts = ["Hello  world's end.\n\n  x", " \t lead", "tail  ", "é漢字 ١٢٣ ½  a　b \x1c c\x85d", None, "", "'s 's  's",
              "<|endoftext|>", "a" * 30_000, "Hello  world's end.\n\n  x"]
     encoded = byte_pairs.encode(documents(spark, texts), ranks)
-    rows = byte_pairs.decode(encoded, ranks).orderBy("doc_id").collect()
-    assert [list(row["ids"]) for row in rows] == [library.encode_ordinary(text or "") for text in texts]
-    assert [bytes(row["bytes"]).decode() for row in rows] == [text or "" for text in texts]
+    rows = encoded.orderBy("doc_id").collect()
+    assert [np.frombuffer(row["ids"], "<u4").tolist() for row in rows] == [library.encode_ordinary(text or "") for text in texts]
+    assert [bytes(row["decoded"]).decode() for row in rows] == [text or "" for text in texts]
+    assert all(row["is_exact"] and row["n_tokens"] == len(row["ids"]) // 4 for row in rows)
+    assert byte_pairs.decode(encoded.select("doc_id", "ids"), ranks).exceptAll(encoded.select("doc_id", "ids", "decoded")).isEmpty()
 
 
 # --------------------------------------------------------- decontamination
