@@ -43,11 +43,7 @@ def replace_personal_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, checked by decoding them: doc_id, ids, n_tokens, is_exact."""
-    ranks = byte_pairs.read_ranks()
-    encoded = byte_pairs.encode(docs, ranks, keep_text=True)
-    return byte_pairs.decode(encoded, ranks).select(
-        "doc_id", "ids", F.size("ids").alias("n_tokens"),
-        (F.col("bytes") == F.encode("text", "UTF-8")).alias("is_exact"))
+    return byte_pairs.encode(docs, byte_pairs.read_ranks()).select("doc_id", "ids", "n_tokens", "is_exact")
 
 
 STAGES = [
