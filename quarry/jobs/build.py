@@ -42,13 +42,14 @@ def _write(spark, root, name, df, partition, day_source=None, cluster=()):
 
 
 def run_build(spark: SparkSession, landing: DataFrame, as_of: dt.datetime,
-              root: str) -> tuple[list[tuple], DataFrame]:
-    """Build every table under ``root``; return the status rows and the
-    check results."""
+              root: str, corrected: bool = False) -> tuple[list[tuple], DataFrame, DataFrame | None]:
+    """Build every table under ``root``; return the status rows, the check
+    results and the mart, None if a check failed.  ``corrected`` takes the
+    corrected rules of the models instead of the original ones."""
     status: list[tuple] = []
-    fact = _write(spark, root, "fact", M.build_fact(landing), "created_day",
+    fact = _write(spark, root, "fact", M.build_fact_all_types(landing) if corrected else M.build_fact(landing), "created_day",
                   "created_at", ("event_type", "id")).select(*FACT_COLUMNS)
-    users = _write(spark, root, "dim_user", M.build_dim_user(landing), "updated_day",
+    users = _write(spark, root, "dim_user", M.build_dim_user(landing, corrected), "updated_day",
                    "updated_at", ("user_id",)).select(*USER_COLUMNS)
     repos = _write(spark, root, "dim_repo", M.build_dim_repo(landing), "updated_day",
                    "updated_at", ("repo_id",)).select(*REPO_COLUMNS)
@@ -59,7 +60,7 @@ def run_build(spark: SparkSession, landing: DataFrame, as_of: dt.datetime,
     passed = checks.where(~F.col("passed")).limit(1).count() == 0
     if not passed:
         status += [(name, "skipped", None) for name in DEPENDENT]
-        return status, checks
+        return status, checks, None
 
     mart = _write(spark, root, "event_mart", M.event_mart(fact, users, repos),
                   "event_day", "event_date", ("event_type", "id")).select(*MART_COLUMNS)
@@ -73,11 +74,11 @@ def run_build(spark: SparkSession, landing: DataFrame, as_of: dt.datetime,
     for name, df in metrics.items():
         written = _write(spark, root, name, df, "event_date")
         status.append((name, "written", written.count()))
-    return status, checks
+    return status, checks, mart
 
 
 def full_model_build(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole build over an input folder; one status row per table."""
-    status, _ = run_build(spark, landing_events(spark, folder),
+    status, *_ = run_build(spark, landing_events(spark, folder),
                           latest_run_ts(spark, folder), new_work_dir(spark, "build"))
     return spark.createDataFrame(status, STATUS)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import calendar as C
 from quarry.operators import tables as TB
+from quarry.plans import histories as H
 from quarry.plans import metrics as MT
 from quarry.plans import models as M
 from quarry.plans import profiles as P
@@ -140,6 +141,42 @@ def build_event_mart(spark: SparkSession, folder: str) -> DataFrame:
                         MART_COLUMNS, "event_day", ("event_type", "id"))
 
 
+def build_event_mart_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The event mart with the attributes valid when each event happened, written by day of event_date."""
+    landing = landing_events(spark, folder)
+    # Each join reads the observations twice; payloads are parsed once.
+    users = TB.materialize(M.user_observations(landing, M.USER_ROLES_CORRECTED), "user_observations")
+    repos = TB.materialize(M.repo_observations(landing), "repo_observations")
+    mart = M.event_mart_as_of(M.build_fact_all_types(landing), users, repos)
+    return write_by_day(spark, mart, "event_mart_as_of", "event_date", MART_COLUMNS, "event_day", ("event_type", "id"))
+
+
+def build_commit_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The commits of all pushes, each credited to the first push that brought it."""
+    return M.build_commits(landing_events(spark, folder))
+
+
+def active_users_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily and weekly active users from stored hourly summaries."""
+    sketches = write_partitioned(spark, MT.user_sketches(_mart(spark, folder)), "user_sketches", "event_date")
+    return MT.active_users(sketches)
+
+
+def user_login_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every login of every account, with the first and last time it was seen."""
+    return H.user_logins(landing_events(spark, folder))
+
+
+def repo_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every full name of every repository, with the first and last time it was seen."""
+    return H.repo_names(landing_events(spark, folder))
+
+
+def pull_request_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pull request from opening to merge."""
+    return H.pull_requests(landing_events(spark, folder))
+
+
 def daily_events_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Events per day and type, written by event_date.
 

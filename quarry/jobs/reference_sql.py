@@ -405,3 +405,97 @@ SELECT type AS event_type, ev.file_name,
          || CAST(ev.file_hour AS VARCHAR) || '-' || type || '.json' AS lake_path,
        count(*) AS n_events
 FROM ev JOIN latest USING (file_name) GROUP BY ALL"""
+
+# ------------------------------------------------------------- histories
+
+
+def _known_when_sql(observations: str, key: str, fact_key: str, name: str, columns) -> str:
+    """Each fact id with the latest observation at or before its time."""
+    rest = ", ".join(f"o.{c} DESC NULLS LAST" for c in columns)
+    return f"""
+SELECT * FROM (
+  SELECT f.id AS fact_id, {', '.join(f'o.{c}' for c in columns)}, row_number() OVER (
+    PARTITION BY f.id ORDER BY o.updated_at DESC, (o.{name} IS NOT NULL) DESC, length(o.id) DESC NULLS LAST,
+             o.id DESC NULLS LAST, o.role ASC, o.load_timestamp DESC, {rest}) AS rn
+  FROM ({FACT_EVENTS_ALL_TYPES_SQL}) f
+  JOIN ({observations}) o ON o.{key} = f.{fact_key} AND o.updated_at <= f.created_at
+) WHERE rn = 1"""
+
+
+_PAYLOAD_USERS_CORRECTED_SQL = _user_observations_sql(USER_ROLES_CORRECTED)
+
+EVENT_MART_AS_OF_SQL = f"""
+SELECT f.id, f.event_type, f.public, f.created_at AS event_date, f.repo_id, f.actor_id,
+       u.username, u.user_type, {_REPO_ATTRS},
+       strftime(f.created_at, '%Y') AS event_year, strftime(f.created_at, '%m') AS event_month,
+       strftime(f.created_at, '%a') AS weekday_short
+FROM ({FACT_EVENTS_ALL_TYPES_SQL}) f
+LEFT JOIN ({_known_when_sql(_PAYLOAD_USERS_CORRECTED_SQL, 'user_id', 'actor_id', 'username',
+                            ('username', 'user_type'))}) u ON u.fact_id = f.id
+LEFT JOIN ({_known_when_sql(PAYLOAD_REPOS_SQL, 'repo_id', 'repo_id', 'repo_name', _REPO_COLS[1:-2])}) r
+  ON r.fact_id = f.id"""
+
+_TEXT = "CASE WHEN json_type(c, '{0}') = 'VARCHAR' THEN c ->> '{0}' END"
+
+COMMIT_FACT_SQL = f"""
+SELECT sha, event_id, repo_id, actor_id, pushed_at, author_name, author_email, message FROM (
+  SELECT *, row_number() OVER (PARTITION BY sha ORDER BY pushed_at NULLS LAST, event_id NULLS LAST,
+    repo_id NULLS LAST, actor_id NULLS LAST, author_name NULLS LAST, author_email NULLS LAST, message NULLS LAST) AS rn
+  FROM (
+    SELECT {_TEXT.format('$.sha')} AS sha, id AS event_id, repo_id, actor_id, pushed_at,
+           {_TEXT.format('$.author.name')} AS author_name, {_TEXT.format('$.author.email')} AS author_email,
+           {_TEXT.format('$.message')} AS message
+    FROM (SELECT id, struct_extract(repo, 'id') AS repo_id, struct_extract(actor, 'id') AS actor_id,
+                 created_at {_UTC} AS pushed_at,
+                 unnest(CASE WHEN json_type({_json('$.commits')}) = 'ARRAY'
+                        THEN CAST({_json('$.commits')} AS JSON[]) END) AS c
+          FROM landing_events WHERE type = 'PushEvent'))
+  WHERE sha IS NOT NULL) WHERE rn = 1"""
+
+USER_LOGIN_HISTORY_SQL = f"""
+SELECT user_id, username AS login, min(updated_at) AS first_seen, max(updated_at) AS last_seen
+FROM ({_PAYLOAD_USERS_CORRECTED_SQL}) WHERE user_id IS NOT NULL AND username IS NOT NULL GROUP BY ALL"""
+
+REPO_NAME_HISTORY_SQL = f"""
+SELECT repo_id, full_name, split_part(full_name, '/', -1) AS short_name,
+       min(seen) AS first_seen, max(seen) AS last_seen
+FROM (SELECT struct_extract(repo, 'id') AS repo_id, struct_extract(repo, 'name') AS full_name,
+             created_at {_UTC} AS seen FROM landing_events
+      UNION ALL SELECT repo_id, repo_full_name, updated_at FROM ({PAYLOAD_REPOS_SQL}))
+WHERE repo_id IS NOT NULL AND full_name IS NOT NULL GROUP BY ALL"""
+
+PULL_REQUEST_LIFECYCLE_SQL = f"""
+SELECT repo_id, pr_number,
+       min(created_at) FILTER (WHERE own AND action = 'opened') AS opened_at,
+       max(created_at) FILTER (WHERE own AND action = 'closed') AS closed_at,
+       coalesce(bool_or(own AND action = 'closed' AND merged), false) AS merged,
+       count(DISTINCT id) FILTER (WHERE NOT own) AS n_review_comments,
+       count(DISTINCT actor_id) AS n_participants
+FROM (SELECT id, struct_extract(repo, 'id') AS repo_id, struct_extract(actor, 'id') AS actor_id,
+             created_at {_UTC} AS created_at, type = 'PullRequestEvent' AS own,
+             {_lax_int(_json('$.pull_request.number'))} AS pr_number,
+             CASE WHEN json_type({_json('$.action')}) = 'VARCHAR' THEN {_json('$.action')} ->> '$' END AS action,
+             coalesce(json_type({_json('$.pull_request.merged')}) = 'BOOLEAN'
+                      AND CAST({_json('$.pull_request.merged')} AS VARCHAR) = 'true', false) AS merged
+      FROM landing_events WHERE type IN ('PullRequestEvent', 'PullRequestReviewCommentEvent'))
+WHERE repo_id IS NOT NULL AND pr_number IS NOT NULL GROUP BY ALL"""
+
+ACTIVE_USERS_SQL = f"""
+WITH seen AS (SELECT DISTINCT CAST(event_date AS DATE) AS day, username FROM ({EVENT_MART_SQL})
+              WHERE event_date IS NOT NULL)
+SELECT d.day AS event_date, count(DISTINCT s.username) FILTER (WHERE s.day = d.day) AS daily_users,
+       count(DISTINCT s.username) AS weekly_users
+FROM (SELECT DISTINCT day FROM seen) d JOIN seen s ON s.day BETWEEN d.day - 6 AND d.day GROUP BY d.day"""
+
+RECONCILE_ARCHIVE_LANDING_SQL = f"""
+SELECT v.file_name, v.accepted, count(DISTINCT p.id) AS n_ids,
+       count(DISTINCT p.id) FILTER (WHERE p.id NOT IN (SELECT id FROM landing_events WHERE id IS NOT NULL)) AS n_missing
+FROM ({VALIDATE_ARCHIVE_FILES_SQL}) v LEFT JOIN ({PARSED_LINES_SQL}) p ON p.file_name = v.file_name
+GROUP BY ALL"""
+
+FILES_IN_LANDING_SQL = f"""
+SELECT id, type, public, repo_id, repo_name, actor_id, actor_login, org_id, created_at, has_payload, has_other, file_name
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY file_date DESC, file_hour DESC,
+                                   created_at ASC NULLS LAST, line_no ASC) AS rn
+      FROM ({ACCEPTED_EVENTS_SQL}) WHERE id IS NOT NULL)
+WHERE rn = 1"""

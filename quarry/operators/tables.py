@@ -8,10 +8,13 @@ statistics can skip row groups on later reads.
 
 ``merge`` is the keyed upsert Parquet lacks: it rewrites only the partitions
 a batch touches (those of the incoming rows and those holding rows the batch
-replaces).  The new content of those partitions is staged first, because it
-is computed from the table being rewritten, then swapped in with Spark's
-dynamic partition overwrite.  A partition whose last row moved to another
-partition is overwritten with an empty file, so no stale key survives.
+replaces).  The new content of those partitions is staged first, in a folder of
+the table that readers skip, then swapped in with Spark's dynamic partition
+overwrite.  A partition whose last row moved to another partition is overwritten
+with an empty file, so no stale key survives.  If the job stops anywhere between,
+``finish`` swaps the staged content in again, which any number of times gives the
+same table.  A batch that replaces nothing is appended.  One job at a time may
+write to a table.
 """
 
 from __future__ import annotations
@@ -92,9 +95,10 @@ def read(spark: SparkSession, table: Table) -> DataFrame:
 
 
 def create_if_absent(spark: SparkSession, table: Table) -> None:
-    """Create an empty table (one schema-only file) when the folder is absent."""
+    """Open a table for changes: create it (one schema-only file) if absent, else complete a stopped merge."""
     if not exists(spark, table):
         spark.createDataFrame([], table.data_schema).write.parquet(table.path)
+    finish(spark, table)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -139,14 +143,42 @@ def _partition_dir(table: Table, value: tuple) -> str:
         if v is None or v == "":
             return "__HIVE_DEFAULT_PARTITION__"
         return "".join(f"%{ord(sign):02X}" if sign in ESCAPED else sign for sign in str(v))
-    return "/".join([table.path] + [f"{name}={folder(v)}" for name, v in zip(table.partition, value)])
+    return "/".join([f"{name}={folder(v)}" for name, v in zip(table.partition, value)])
 
 
-def _clear(spark: SparkSession, table: Table, emptied: list[tuple]) -> None:
-    """Overwrite partitions that lost all their rows with one empty file."""
-    for value in emptied:
-        (spark.createDataFrame([], table.data_schema)
-         .write.mode("overwrite").parquet(_partition_dir(table, value)))
+# Tables without a merge that stopped halfway, as far as this process knows.
+_SETTLED: set[str] = set()
+STATE = "is_staged boolean, emptied array<string>"
+
+
+def _set_state(spark: SparkSession, table: Table, is_staged: bool, emptied: Sequence[str] = ()) -> None:
+    """Note in one small file whether the staged content is whole and still has to be swapped in."""
+    (spark.createDataFrame([(is_staged, list(emptied))], STATE).coalesce(1)
+     .write.mode("overwrite").json(f"{table.path}/_merge/state"))
+
+
+def _swap_in(spark: SparkSession, table: Table, emptied: Sequence[str]) -> None:
+    """Overwrite the partitions that the staged rows belong to, and the emptied ones with an empty file."""
+    staged = spark.read.schema(table.schema).parquet(f"{table.path}/_merge/rows")
+    (staged.sortWithinPartitions(*table.partition, *table.cluster).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*table.partition).parquet(table.path))
+    for folder in emptied:
+        spark.createDataFrame([], table.data_schema).write.mode("overwrite").parquet(f"{table.path}/{folder}")
+    _set_state(spark, table, False)
+    _SETTLED.add(table.path)
+
+
+def finish(spark: SparkSession, table: Table) -> None:
+    """Complete a merge that an earlier job left halfway."""
+    if table.path in _SETTLED:
+        return
+    try:
+        state = spark.read.schema(STATE).json(f"{table.path}/_merge/state").first()
+    except AnalysisException:
+        state = None
+    if state is not None and state["is_staged"]:
+        _swap_in(spark, table, state["emptied"])
+    _SETTLED.add(table.path)
 
 
 def _key_join(left: DataFrame, right: DataFrame, key: list[str], how: str,
@@ -167,12 +199,9 @@ def replace_rows(spark: SparkSession, table: Table, removed: DataFrame,
     matches) and insert ``added`` (which carries the partition columns),
     rewriting only the partitions either touches.  Returns those partitions.
 
-    The new content of the touched partitions is computed from the table
-    itself and written with dynamic partition overwrite in one job: the
-    commit protocol stages the new files and swaps the partitions in only
-    after every task has finished reading, so a lost executor or a failed
-    job leaves the table as it was.  The touched-partition list is metadata
-    (one entry per partition value), fetched once to prune the rewrite.
+    The list of touched partitions is metadata (one entry per partition value),
+    fetched once to prune the rewrite.  Nothing changes before their new content
+    is staged as a whole; ``finish`` completes the rest after a stop.
     NULL keys never match unless ``null_keys_match`` (for keys such as a
     day, where NULL is a value of its own)."""
     key = list(key)
@@ -194,21 +223,22 @@ def replace_rows(spark: SparkSession, table: Table, removed: DataFrame,
     info = (_key_join(searched, gone, key, "left_semi", null_keys_match)
             .select(*parts, F.lit(0).alias("adds"))
             .unionByName(add.select(*parts, F.lit(1).alias("adds")))
-            .groupBy(*parts).agg(F.max("adds").alias("adds")).collect())
+            .groupBy(*parts).agg(F.min("adds").alias("adds")).collect())
     touched = [tuple(r[p] for p in parts) for r in info]
     if not touched:
         return []
-    only_removed = [tuple(r[p] for p in parts) for r in info if r["adds"] == 0]
+    if all(r["adds"] for r in info):
+        append(add, table)
+        return touched
     kept = _key_join(target.where(_partition_filter(table, touched)), gone, key, "left_anti",
                      null_keys_match)
-    emptied: list[tuple] = []
-    if only_removed:
-        left = {tuple(r) for r in kept.where(_partition_filter(table, only_removed))
-                .select(*parts).distinct().collect()}
-        emptied = [p for p in only_removed if p not in left]
-    (prepare_write(kept.unionByName(add), table).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(table.path))
-    _clear(spark, table, emptied)
+    _SETTLED.discard(table.path)
+    prepare_write(kept.unionByName(add), table).write.mode("overwrite").parquet(f"{table.path}/_merge/rows")
+    staged = spark.read.schema(table.schema).parquet(f"{table.path}/_merge/rows")
+    filled = {tuple(r) for r in staged.select(*parts).distinct().collect()}
+    emptied = [_partition_dir(table, value) for value in touched if value not in filled]
+    _set_state(spark, table, True, emptied)
+    _swap_in(spark, table, emptied)
     return touched
 
 

@@ -56,6 +56,21 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.withColumn("load_day", C.event_day("load_timestamp")).select(*LANDING_STORED)
 
 
+def still_to_merge(landing: DataFrame, events: DataFrame) -> DataFrame:
+    """Events but for those that an earlier attempt at the same run merged.
+
+    A merge stamps every row it writes with its load time.  So an id that landing
+    holds with the load time of merge k has been through all merges up to k.
+    Events without an id are known by their type."""
+    key = F.coalesce(F.concat(F.lit("id "), "id"), F.concat(F.lit("type "), "type")).alias("key")
+    # One row per merged file.
+    merges = F.broadcast(events.select("load_timestamp", "k").distinct())
+    done = (landing.select(key, "load_timestamp").join(merges, "load_timestamp")
+            .groupBy("key").agg(F.max("k").alias("done")))
+    return events.select("*", key).join(done, "key", "left").where(
+        F.col("done").isNull() | (F.col("k") > F.col("done"))).drop("key", "done")
+
+
 def merge_plan(landing: DataFrame, events: DataFrame) -> dict[str, DataFrame]:
     """The result of merging ``events`` into ``landing`` in order of ``k``.
 

@@ -40,6 +40,30 @@ def hourly_activity(mart: DataFrame, as_of: Column, exact: bool = False,
                  users.cast("bigint").alias("num_distinct_users")))
 
 
+# Precision of the stored user summaries: 2**12 registers give an error of 1.6 %
+# and are exact for small numbers.
+SKETCH_BITS = 12
+
+
+def user_sketches(mart: DataFrame) -> DataFrame:
+    """A mergeable summary of the user names per UTC day, hour and event type; undated rows are left out."""
+    dated = mart.where(F.col("event_date").isNotNull())
+    return dated.groupBy(C.event_day("event_date").alias("event_date"), C.hour_label("event_date").alias("event_hour"),
+                         "event_type").agg(F.hll_sketch_agg("username", SKETCH_BITS).alias("users"))
+
+
+def active_users(sketches: DataFrame, days: int = 7) -> DataFrame:
+    """Estimated users of each day, and of the ``days`` days that end with it, from stored summaries alone."""
+    daily = sketches.groupBy("event_date").agg(F.hll_union_agg("users").alias("users"))
+    # A day's summary counts for itself and the days after it.
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("ahead")
+    return (daily.select("event_date", "users", ahead)
+            .groupBy(F.date_add("event_date", F.col("ahead")).alias("event_date"))
+            .agg(F.max(F.when(F.col("ahead") == 0, F.hll_sketch_estimate("users"))).alias("daily_users"),
+                 F.hll_sketch_estimate(F.hll_union_agg("users")).alias("weekly_users"))
+            .where(F.col("daily_users").isNotNull()))
+
+
 def human_pushes(mart: DataFrame, bot_pattern: str = BOT_PATTERN) -> DataFrame:
     """Push events by accounts of type exactly 'User' with a name that does
     not contain ``bot_pattern`` in any case (a plain substring test)."""

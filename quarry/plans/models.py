@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from quarry.functions import calendar as C
 from quarry.functions import json as J
 from quarry.functions.lax import LAX, lax_int, lax_string
+from quarry.operators.asof import latest_as_of
 from quarry.operators.dedup import keep_one, neg_micros
 from quarry.schema import (FACT_COLUMNS, FACT_TYPES, REGISTERED_TYPES,
                            REPO_ATTRIBUTES, REPO_COLUMNS, REPO_FIELDS,
@@ -216,8 +217,57 @@ def event_mart(fact: DataFrame, users: DataFrame, repos: DataFrame) -> DataFrame
     otherwise sort-merges, splitting skewed keys (e.g. one very active bot)."""
     u = users.select(F.col("user_id").alias("actor_id"), "username", "user_type")
     r = repos.select(*REPO_ATTRIBUTES)
-    joined = fact.join(u, "actor_id", "left").join(r, "repo_id", "left")
+    return mart_columns(fact.join(u, "actor_id", "left").join(r, "repo_id", "left"))
+
+
+def mart_columns(joined: DataFrame) -> DataFrame:
+    """The mart's columns of fact rows that carry user and repository attributes."""
     return joined.select(
         "id", "event_type", "public", F.col("created_at").alias("event_date"),
         "repo_id", "actor_id", "username", "user_type", *REPO_ATTRIBUTES[1:],
         *C.calendar_labels("created_at"))
+
+
+def event_mart_as_of(fact: DataFrame, users: DataFrame, repos: DataFrame) -> DataFrame:
+    """The mart with the attributes that were known when each event happened.
+
+    ``users`` and ``repos`` are the observations the dimensions are built from
+    (see user_observations and repo_observations), not the dimensions."""
+    def known(rows: DataFrame, key: str, observations: DataFrame, seen_key: str, name: str, values) -> DataFrame:
+        return latest_as_of(rows, key, "created_at", observations, seen_key, "updated_at",
+                            latest_order(name)[1:], values)
+
+    named = known(fact, "actor_id", users, "user_id", "username", ("username", "user_type"))
+    return mart_columns(known(named, "repo_id", repos, "repo_id", "repo_name", REPO_ATTRIBUTES[1:]))
+
+
+# ------------------------------------------------------------- commits
+
+
+def _json_string(v: Column, path: str) -> Column:
+    """The member at ``path`` if it is a JSON string, exactly as it is."""
+    member = J.at(v, path)
+    return F.when(J.kind_name(member) == "STRING", F.try_variant_get(member, "$", "string"))
+
+
+COMMIT_COLUMNS = ("sha", "event_id", "repo_id", "actor_id", "pushed_at", "author_name", "author_email", "message")
+
+
+def build_commits(landing: DataFrame) -> DataFrame:
+    """One row per commit, credited to the first push that brought it.
+
+    The commits are the objects with a text under ``sha`` in the push's list of
+    commits.  Of several pushes the earliest counts, one without a time last; then
+    the smallest columns."""
+    commits = F.try_variant_get(J.parse("payload"), "$.commits", "array<variant>")
+    pushes = landing.where(F.col("type") == "PushEvent").select(
+        F.col("id").alias("event_id"), F.col("repo.id").alias("repo_id"), F.col("actor.id").alias("actor_id"),
+        F.col("created_at").alias("pushed_at"), F.explode(commits).alias("commit"))
+    v = F.col("commit")
+    rows = pushes.select(
+        _json_string(v, "$.sha").alias("sha"), "event_id", "repo_id", "actor_id", "pushed_at",
+        _json_string(v, "$.author.name").alias("author_name"), _json_string(v, "$.author.email").alias("author_email"),
+        _json_string(v, "$.message").alias("message")).where(F.col("sha").isNotNull())
+    # NULL is the smallest value of a struct, so whether a column is NULL comes before it.
+    order = [term for name in ("pushed_at", *COMMIT_COLUMNS[1:]) for term in (F.col(name).isNull(), F.col(name))]
+    return keep_one(rows, ["sha"], order, COMMIT_COLUMNS, pick="min")

@@ -12,12 +12,19 @@ invalid line rejects the whole hour.
 
 Lines are handled as a DataFrame of (file_name, line_no, line); validation
 is a column expression over the parsed VARIANT, so it runs per task without
-Python.
+Python.  Only unpacking compressed files takes Python, since Spark's own
+reader cannot tell a damaged file from a whole one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import gzip
+import io
+import zlib
+from urllib.parse import unquote
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import json as J
@@ -153,22 +160,78 @@ def accepted_events(lines: DataFrame) -> DataFrame:
     Lines are classified once, in the per-file verdict; the verdict holds one
     row per hourly file, a size bounded by the hours loaded, so it is
     broadcast to select the accepted files' lines, which are all valid."""
-    good = F.broadcast(accepted_files(lines))
+    return events_of(lines, accepted_files(lines))
+
+
+def events_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Parsed lines of the given accepted ``files``."""
+    good = F.broadcast(files.select("file_name"))
     return parse_envelope(lines.join(good, "file_name", "left_semi")
                           .select("file_name", "line_no", "line",
                                   file_date("file_name").alias("file_date"),
                                   file_hour("file_name").alias("file_hour")))
 
 
-def read_archive_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Raw archive files (gzip NDJSON) as (file_name, line_no, line).
-
-    A gzip file cannot be split, so each file is read in order by one task
-    and line numbers follow the position in the file."""
-    raw = (spark.read.text(paths)
-           .select(F.col("_metadata.file_name").alias("file_name"),
-                   F.monotonically_increasing_id().alias("pos"), F.col("value").alias("line")))
-    first = raw.groupBy("file_name").agg(F.min("pos").alias("first_pos"))
-    return (raw.join(first, "file_name")
-            .select("file_name", (F.col("pos") - F.col("first_pos") + 1).alias("line_no"),
-                    "line"))
+# Lines of unpacked files, and after them one closing row per file without line_no,
+# which tells how the file was damaged, if it was.
+UNPACKED = "file_name string, line_no bigint, line string, damage string"
+# Unpacked bytes held at a time.
+PART = 1 << 22
+
+
+def _unpack(file_name: str, content: bytes):
+    """Yield the rows of one gzip file, which may have several members in a row."""
+    def rows(lines: list[bytes | None], first: int) -> pd.DataFrame:
+        return pd.DataFrame({"file_name": file_name, "line_no": range(first, first + len(lines)),
+                             "line": [_as_text(line) for line in lines], "damage": None})
+
+    n, rest, damage = 0, b"", None
+    try:
+        with gzip.open(io.BytesIO(content)) as unpacked:
+            while part := unpacked.read(PART):
+                *lines, rest = (rest + part).split(b"\n")
+                if lines:
+                    yield rows(lines, n + 1)
+                n += len(lines)
+        if rest:
+            yield rows([rest], n + 1)
+    except (EOFError, OSError, zlib.error) as error:
+        damage = str(error)
+    yield pd.DataFrame({"file_name": [file_name], "line_no": pd.array([None], "Int64"), "line": [None], "damage": [damage]})
+
+
+def _as_text(line: bytes) -> str | None:
+    """The line as text; None, which no check accepts, if it is not UTF-8."""
+    try:
+        return line.decode()
+    except UnicodeDecodeError:
+        return None
+
+
+def unpack_files(files: DataFrame) -> DataFrame:
+    """Whole gzip files (path and content, as Spark's binaryFile format reads them) to their lines.
+
+    A gzip file can only be read from its start, so one task unpacks it.  A
+    damaged file does not fail the job: its readable lines come out and its
+    closing row names the damage (see UNPACKED).  Files without a single byte are
+    skipped by Spark's reader: they load nothing and have no row."""
+    def unpack(batches):
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"], strict=True):
+                yield from _unpack(unquote(path).rsplit("/", 1)[-1], content)
+
+    return files.select("path", "content").mapInPandas(unpack, UNPACKED)
+
+
+def validate_unpacked(unpacked: DataFrame) -> DataFrame:
+    """One row per file: the counts of validate_files, the damage, and the verdict.
+
+    A file is accepted if it could be read to its end and has no blank or
+    invalid line; an empty file is."""
+    counts = validate_files(unpacked.where("line_no IS NOT NULL"))
+    count = [F.coalesce(name, F.lit(0)).alias(name) for name in ("n_lines", "n_blank", "n_invalid")]
+    return (unpacked.where("line_no IS NULL").select("file_name", "damage")
+            .join(counts.select("file_name", "n_lines", "n_blank", "n_invalid"), "file_name", "left")
+            .select("file_name", file_date("file_name").alias("file_date"), file_hour("file_name").alias("file_hour"),
+                    *count, "damage")
+            .withColumn("accepted", F.col("damage").isNull() & (F.col("n_blank") + F.col("n_invalid") == 0)))

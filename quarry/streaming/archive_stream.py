@@ -38,8 +38,9 @@ def _file_rank():
             + A.file_hour("file_name"))
 
 
-def _newest_first(df: DataFrame) -> DataFrame:
-    order = [-F.col("file_rank"), F.col("created_at"), F.col("line_no")]
+def _newest_first(df: DataFrame, undated_last: bool) -> DataFrame:
+    undated = [F.col("created_at").isNull()] if undated_last else []
+    order = [-F.col("file_rank"), *undated, F.col("created_at"), F.col("line_no")]
     return keep_one(df.where(F.col("id").isNotNull()), ["id"], order, STORED, pick="min")
 
 
@@ -53,7 +54,16 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing:
      .select("file_name", "line_no", "line", "reason", F.lit(batch_id).alias("batch_id"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(quarantine_path))
-    events = A.accepted_events(lines).select(
+    merge_events(spark, A.accepted_events(lines), landing, load_batch)
+
+
+def merge_events(spark: SparkSession, events: DataFrame, landing: TB.Table, load_batch: int = 1,
+                 undated_last: bool = False) -> None:
+    """Merge the parsed events of accepted files into ``landing`` on id.
+
+    Of several lines of an id in its latest file the earliest created_at wins; a
+    missing one comes first, or last with ``undated_last``."""
+    events = events.select(
         "id", "type", "public", F.col("repo.id").alias("repo_id"),
         F.col("repo.name").alias("repo_name"), F.col("actor.id").alias("actor_id"),
         F.col("actor.login").alias("actor_login"), F.col("org.id").alias("org_id"),
@@ -61,10 +71,10 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing:
         "line_no", F.current_timestamp().alias("load_timestamp"),
         F.lit(load_batch).alias("load_batch"))
     events = events.withColumn("load_day", C.event_day("load_timestamp"))
-    incoming = _newest_first(events)
+    incoming = _newest_first(events, undated_last)
     stored = TB.read(spark, landing).join(incoming.select("id"), "id", "left_semi")
     # Keep, per id, the newer of the stored row and the batch's row.
-    winners = _newest_first(stored.select(*STORED).unionByName(incoming))
+    winners = _newest_first(stored.select(*STORED).unionByName(incoming), undated_last)
     changed = winners.join(stored.select("id", "file_rank", "line_no"),
                            ["id", "file_rank", "line_no"], "left_anti")
     TB.merge(spark, landing, TB.materialize(changed, "stream_winners"), ["id"])

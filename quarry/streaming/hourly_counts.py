@@ -8,6 +8,10 @@ state row per id (its earliest copy) in a table partitioned by day and, per
 micro-batch, recounts only the windows whose ids changed (the windows they
 left and entered) and replaces those windows' counts.  Repeats and replays
 add nothing; backfills of any age still count.
+
+The windows a micro-batch touches are stored under its number before the state
+changes.  If the stream stops behind the state, the repeated batch no longer
+sees what changed and recounts the stored windows.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from quarry.functions import calendar as C
 from quarry.operators import tables as TB
@@ -46,7 +51,24 @@ def _window(df: DataFrame) -> DataFrame:
     return df.withColumn("window_start", start).withColumn("window_day", C.event_day(start))
 
 
-def count_batch(spark: SparkSession, batch: DataFrame, state: TB.Table,
+def _stored_windows(spark: SparkSession, path: str) -> DataFrame | None:
+    """The windows stored by an earlier run of the same batch, if they are whole."""
+    try:
+        rows = spark.read.schema("window_start timestamp, window_day date, is_last boolean").json(path)
+    except AnalysisException:
+        return None
+    return None if rows.where("is_last").isEmpty() else rows.where("NOT is_last").select("window_start", "window_day")
+
+
+def _store_windows(spark: SparkSession, windows: DataFrame, path: str) -> DataFrame:
+    """Store a batch's windows, a few per hour and day it touches, in one file that ends with a mark."""
+    rows = windows.withColumn("is_last", F.lit(False)).unionByName(
+        spark.range(1).select(F.lit(True).alias("is_last")), allowMissingColumns=True)
+    rows.coalesce(1).write.mode("overwrite").json(path)
+    return _stored_windows(spark, path)
+
+
+def count_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: TB.Table,
                 counts: TB.Table) -> None:
     # A copy without an event time cannot place the event in a window; the
     # event counts once a copy with a time arrives.
@@ -60,11 +82,15 @@ def count_batch(spark: SparkSession, batch: DataFrame, state: TB.Table,
                           ["id", "event_type", "created_at"], "left_anti")), "count_changes")
     old_windows = stored.join(changed.select("id"), "id", "left_semi").select(
         "window_start", "window_day")
-    windows = TB.materialize(changed.select("window_start", "window_day")
-                             .unionByName(old_windows).distinct(), "touched_windows")
-    if not TB.merge(spark, state, changed, ["id"]):
-        return
+    path = f"{state.path}/_windows/batch-{batch_id}"
+    windows = _stored_windows(spark, path)
+    if windows is None:
+        windows = _store_windows(spark, changed.select("window_start", "window_day")
+                                 .unionByName(old_windows).distinct(), path)
+    TB.merge(spark, state, changed, ["id"])
     days = [r[0] for r in windows.select("window_day").distinct().collect()]
+    if not days:
+        return
     recount = (TB.read(spark, state).where(F.col("window_day").isin(days))
                .join(windows, ["window_start", "window_day"], "left_semi")
                .groupBy("window_start", "window_day", "event_type")
@@ -80,7 +106,7 @@ def start_hourly_counts(landing: DataFrame, state_path: str, counts_path: str,
     TB.create_if_absent(spark, state)
     TB.create_if_absent(spark, counts)
     writer = (landing.writeStream
-              .foreachBatch(lambda batch, _id: count_batch(spark, batch, state, counts))
+              .foreachBatch(lambda batch, batch_id: count_batch(spark, batch, batch_id, state, counts))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -5,6 +5,7 @@ import math
 import pytest
 
 from quarry.jobs import build as B
+from quarry.jobs import ingest as I
 from quarry.jobs import models as J
 from quarry.jobs import reference_sql as R
 from tests.conftest import assert_same_rows, data_dir, duckdb_rows
@@ -37,6 +38,12 @@ CASES = [
     (J.late_arrivals_per_day, R.LATE_ARRIVALS_PER_DAY_SQL),
     (J.load_audit, R.LOAD_AUDIT_SQL),
     (J.payload_schema_profile, R.PAYLOAD_SCHEMA_PROFILE_SQL),
+    (J.build_event_mart_as_of, R.EVENT_MART_AS_OF_SQL),
+    (J.build_commit_fact, R.COMMIT_FACT_SQL),
+    (J.user_login_history, R.USER_LOGIN_HISTORY_SQL),
+    (J.repo_name_history, R.REPO_NAME_HISTORY_SQL),
+    (J.pull_request_lifecycle, R.PULL_REQUEST_LIFECYCLE_SQL),
+    (I.reconcile_archive_landing, R.RECONCILE_ARCHIVE_LANDING_SQL),
 ]
 
 
@@ -60,6 +67,16 @@ def test_hourly_activity_estimate_within_bound(spark, dataset):
         assert abs(row.num_distinct_users - want[4]) <= math.ceil(0.1 * want[4])
 
 
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_active_users_within_bound(spark, dataset):
+    folder = data_dir(dataset)
+    exact = {r[0]: r[1:] for r in duckdb_rows(folder, R.ACTIVE_USERS_SQL)}
+    found = {r.event_date: (r.daily_users, r.weekly_users) for r in J.active_users_rollup(spark, folder).collect()}
+    assert found.keys() == exact.keys()
+    for day, figures in exact.items():
+        assert all(abs(a - b) <= math.ceil(0.1 * b) for a, b in zip(found[day], figures, strict=True))
+
+
 def test_full_build_statuses(spark):
     folder = data_dir("sf0.01")
     status = {r.table_name: r for r in B.full_model_build(spark, folder).collect()}
