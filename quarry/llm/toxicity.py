@@ -126,9 +126,9 @@ def train(labelled: DataFrame) -> ToxicityModel:
     return ToxicityModel(dict(zip(chosen["bucket"].tolist(), (weights * values).tolist(), strict=True)), base)
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add column ``score``: the probability that a text is toxic; a null text counts as empty."""
+def score(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
+    """Add the named column: the probability that a text is toxic; a null text counts as empty."""
     @F.pandas_udf("double")
     def probability(texts: pd.Series) -> pd.Series:
         return texts.map(model.score).astype("float64")
-    return docs.withColumn("score", probability("text"))
+    return docs.withColumn(column, probability("text"))
