@@ -20,7 +20,7 @@ from quarry.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are toxic with a probability of one half or more."""
     model = jobs.toxicity_model(spark, sf_dir)
-    return toxicity.score(docs, model).where("score < 0.5").select(*docs.columns)
+    return toxicity.score(docs, model, "probability of stage 1").where("`probability of stage 1` < 0.5").select(*docs.columns)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
