@@ -18,10 +18,11 @@ from quarry.plans import histories as H
 from quarry.plans import metrics as MT
 from quarry.plans import models as M
 from quarry.plans import profiles as P
+from quarry.plans.incremental import schedule
 from quarry.plans.staging import all_staged, flatten, staged_as_text
 from quarry.schema import FACT_COLUMNS, MART_COLUMNS, REPO_COLUMNS, USER_COLUMNS
 from quarry.session import new_work_dir
-from quarry.sources.tables import landing_events, latest_run_ts
+from quarry.sources.tables import build_runs, landing_events, latest_run_ts
 
 # Dashboard defaults: the date range and event types of the standard tiles.
 SLICE_START, SLICE_END = dt.date(2024, 3, 10), dt.date(2024, 3, 16)
@@ -177,6 +178,17 @@ def pull_request_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     return H.pull_requests(landing_events(spark, folder))
 
 
+def weekly_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the accounts first seen in a week were active in later weeks."""
+    return H.weekly_retention(M.build_fact_all_types(landing_events(spark, folder)))
+
+
+def daily_count_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily figures that each scheduled build changed, and by how much."""
+    runs = [(run.run_id, run.run_ts) for run in schedule(build_runs(spark, folder))]
+    return H.daily_count_restatements(landing_events(spark, folder), runs)
+
+
 def daily_events_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Events per day and type, written by event_date.
 

@@ -499,3 +499,29 @@ FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY file_date DESC, file
                                    created_at ASC NULLS LAST, line_no ASC) AS rn
       FROM ({ACCEPTED_EVENTS_SQL}) WHERE id IS NOT NULL)
 WHERE rn = 1"""
+
+WEEKLY_RETENTION_SQL = f"""
+WITH active AS (SELECT DISTINCT actor_id, CAST(date_trunc('week', created_at) AS DATE) AS week
+                FROM ({FACT_EVENTS_ALL_TYPES_SQL}) WHERE actor_id IS NOT NULL AND created_at IS NOT NULL),
+cohort AS (SELECT actor_id, min(week) AS cohort_week FROM active GROUP BY actor_id),
+size AS (SELECT cohort_week, count(*) AS cohort_size FROM cohort GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, cohort_size, count(*) AS active_accounts
+FROM active JOIN cohort USING (actor_id) JOIN size USING (cohort_week) GROUP BY ALL"""
+
+# Every build's fact is ranked anew over the rows it sees.
+DAILY_COUNT_RESTATEMENTS_SQL = f"""
+WITH runs AS (SELECT run_id, run_ts, row_number() OVER (ORDER BY run_ts, run_id) AS k FROM build_runs),
+figures AS (
+  SELECT k, day, event_type, count(*) AS n FROM (
+    SELECT k, CAST(created_at {_UTC} AS DATE) AS day, type AS event_type, row_number() OVER (
+      PARTITION BY k, id ORDER BY created_at ASC NULLS FIRST, load_timestamp DESC, type ASC) AS rn
+    FROM landing_events JOIN runs ON load_timestamp <= run_ts
+    WHERE id IS NOT NULL AND type IN ({_in_list(REGISTERED_TYPES)})) WHERE rn = 1 GROUP BY ALL),
+keys AS (SELECT DISTINCT day, event_type FROM figures),
+published AS (
+  SELECT run_id, runs.k, keys.day, keys.event_type, coalesce(n, 0) AS n
+  FROM runs CROSS JOIN keys LEFT JOIN figures f
+    ON f.k = runs.k AND f.day IS NOT DISTINCT FROM keys.day AND f.event_type = keys.event_type)
+SELECT run_id, day AS event_date, event_type, previous AS previous_events, n AS total_events
+FROM (SELECT *, coalesce(lag(n) OVER (PARTITION BY day, event_type ORDER BY k), 0) AS previous FROM published)
+WHERE n <> previous"""

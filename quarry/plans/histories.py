@@ -1,4 +1,4 @@
-"""How accounts, repositories and pull requests changed over time.
+"""How accounts, repositories, pull requests and published figures changed over time.
 
 All are grouped aggregates with a partial step before the shuffle, so a much
 seen key costs no more than others.
@@ -6,12 +6,18 @@ seen key costs no more than others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions import calendar as C
 from quarry.functions import json as J
 from quarry.functions.lax import lax_int
 from quarry.plans import models as M
+from quarry.schema import FACT_COLUMNS, REGISTERED_TYPES
 
 
 def _first_and_last(seen: DataFrame, *keys: str) -> DataFrame:
@@ -59,3 +65,46 @@ def pull_requests(landing: DataFrame) -> DataFrame:
         F.max(closed & F.col("merged")).alias("merged"),
         F.count_distinct(F.when(~F.col("is_own"), F.col("id"))).alias("n_review_comments"),
         F.count_distinct("actor_id").alias("n_participants"))
+
+
+def weekly_retention(fact: DataFrame) -> DataFrame:
+    """Accounts by the week they were first seen in, and how many of them were active in each later week.
+
+    Weeks start on Monday, UTC.  Events without an account or time are left out."""
+    weeks = fact.where("actor_id IS NOT NULL AND created_at IS NOT NULL").select(
+        "actor_id", F.date_trunc("week", "created_at").cast("date").alias("week")).distinct()
+    joined = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("actor_id")))
+    later = (F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
+    active = joined.groupBy("cohort_week", later).agg(F.count(F.lit(1)).alias("active_accounts"))
+    size = F.max(F.when(F.col("weeks_later") == 0, F.col("active_accounts"))).over(Window.partitionBy("cohort_week"))
+    return active.select("cohort_week", "weeks_later", size.alias("cohort_size"), "active_accounts")
+
+
+def daily_count_restatements(landing: DataFrame, runs: Sequence[tuple[int, dt.datetime]]) -> DataFrame:
+    """The daily counts per event type that each build changed, with the figure before and after.
+
+    ``runs`` are the builds (run_id, run_ts) in order; a build sees the rows loaded
+    until then.  An event counts under the day and type of its earliest copy seen so
+    far, so a late copy may move it.  Each event's moves are summed per build
+    instead of building the fact anew for each."""
+    # The number of builds before the first that sees a row.
+    build = reduce(lambda n, run: n + (F.lit(run[1]) < F.col("load_timestamp")).cast("int"), runs, F.lit(0))
+    rows = M.fact_rows(landing, REGISTERED_TYPES).where(F.col("id").isNotNull()).withColumn("build", build)
+    copies = rows.where(F.col("build") < len(runs)).groupBy("id", "build").agg(F.min(F.struct(
+        *[term.alias(f"o{i}") for i, term in enumerate(M.first_copy_order())], F.struct(*FACT_COLUMNS).alias("row"))).alias("copy"))
+    so_far = Window.partitionBy("id").orderBy("build")
+    moves = copies.withColumn("now", F.min("copy").over(so_far)).withColumn("old", F.lag("now").over(so_far))
+
+    def figure(copy: str, change: int) -> Column:
+        return F.struct(F.lit(change).alias("change"), C.event_day(F.col(f"{copy}.row.created_at")).alias("event_date"),
+                        F.col(f"{copy}.row.event_type").alias("event_type"))
+
+    changes = (moves.select("build", F.inline(F.when(F.col("old").isNull(), F.array(figure("now", 1)))
+                                              .otherwise(F.array(figure("now", 1), figure("old", -1)))))
+               .groupBy("build", "event_date", "event_type").agg(F.sum("change").alias("change"))
+               .where("change != 0"))
+    total = F.sum("change").over(Window.partitionBy("event_date", "event_type").orderBy("build"))
+    run_ids = F.array(*[F.lit(run_id).cast("bigint") for run_id, _ in runs])
+    return changes.withColumn("total_events", total).select(
+        F.get(run_ids, F.col("build")).alias("run_id"), "event_date", "event_type",
+        (F.col("total_events") - F.col("change")).alias("previous_events"), "total_events")

@@ -209,10 +209,12 @@ def mart_step(b: Build, marks: dict) -> None:
     fact = b.read("fact")
     if fact is None:
         return
-    fact = fact.select(*FACT_COLUMNS)
     mark = _mark(marks, "mart")
     if mark is not None and mark[1]:
-        fact = fact.where(F.col("created_at") >= F.lit(mark[0]).cast("timestamp"))
+        # The day alone decides which partitions are opened.
+        since = F.lit(mark[0]).cast("timestamp")
+        fact = fact.where((F.col("created_day") >= C.event_day(since)) & (F.col("created_at") >= since))
+    fact = fact.select(*FACT_COLUMNS)
     users, repos = _dims(b, "dim_user", "dim_repo")
     rows = M.event_mart(fact, users, repos).withColumn("event_day", C.event_day("event_date"))
     table = b.table("mart", rows, "event_day", ("event_type", "id"))
@@ -221,11 +223,12 @@ def mart_step(b: Build, marks: dict) -> None:
 
 def _reopened_mart(b: Build, name: str, marks: dict) -> DataFrame:
     """Mart rows on or after the table's last stored day (all on a first run)."""
-    mart = b.read("mart").select(*MART_COLUMNS)
+    mart = b.read("mart")
     mark = _mark(marks, name)
     if mark is not None and mark[1]:
-        mart = mart.where(C.event_day("event_date") >= F.lit(mark[0]).cast("date"))
-    return mart
+        # The mart's partitions are days, so earlier ones are not opened.
+        mart = mart.where(F.col("event_day") >= F.lit(mark[0]).cast("date"))
+    return mart.select(*MART_COLUMNS)
 
 
 def metric_step(b: Build, name: str, marks: dict) -> None:

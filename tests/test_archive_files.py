@@ -6,6 +6,7 @@ The events are made up for the test.
 import gzip
 import json
 
+from quarry.jobs import ingest
 from quarry.operators import tables as TB
 from quarry.sources import archive as A
 from quarry.sources.views import declare_view, write_files
@@ -95,3 +96,11 @@ def test_views_over_files_keep_text_as_it_is(spark, tmp_path):
         declare_view(spark, f"texts_{file_format}", str(tmp_path / file_format), file_format, "n int, body string, name string")
         read = spark.sql(f"SELECT body FROM texts_{file_format} ORDER BY n").collect()
         assert [r.body for r in read] == texts, file_format
+
+
+def test_lake_keeps_every_type(spark, tmp_path):
+    types = ["PushEvent", "", "_", "__", "a/b=c"]
+    lines = spark.createDataFrame([("2024-05-01-9.json.gz", i, json.dumps({"type": kind})) for i, kind in enumerate(types)],
+                                  "file_name string, line_no bigint, line string")
+    ingest.write_lake(A.accepted_events(lines), str(tmp_path / "lake"))
+    assert sorted(r.type for r in ingest.read_lake(spark, str(tmp_path / "lake")).collect()) == sorted(types)

@@ -43,6 +43,8 @@ CASES = [
     (J.user_login_history, R.USER_LOGIN_HISTORY_SQL),
     (J.repo_name_history, R.REPO_NAME_HISTORY_SQL),
     (J.pull_request_lifecycle, R.PULL_REQUEST_LIFECYCLE_SQL),
+    (J.weekly_retention, R.WEEKLY_RETENTION_SQL),
+    (J.daily_count_restatements, R.DAILY_COUNT_RESTATEMENTS_SQL),
     (I.reconcile_archive_landing, R.RECONCILE_ARCHIVE_LANDING_SQL),
 ]
 
