@@ -153,7 +153,8 @@ STATE = "is_staged boolean, emptied array<string>"
 
 def _set_state(spark: SparkSession, table: Table, is_staged: bool, emptied: Sequence[str] = ()) -> None:
     """Note in one small file whether the staged content is whole and still has to be swapped in."""
-    (spark.createDataFrame([(is_staged, list(emptied))], STATE).coalesce(1)
+    (spark.range(0, 1, 1, 1).select(F.lit(is_staged).alias("is_staged"),
+                                    F.array(*map(F.lit, emptied)).cast("array<string>").alias("emptied"))
      .write.mode("overwrite").json(f"{table.path}/_merge/state"))
 
 
