@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from quarry.functions import calendar as C
 from quarry.operators import tables as TB
 from quarry.plans import histories as H
+from quarry.plans import influence
 from quarry.plans import metrics as MT
 from quarry.plans import models as M
 from quarry.plans import profiles as P
 from quarry.plans.incremental import schedule
-from quarry.plans.staging import all_staged, flatten, staged_as_text
+from quarry.plans.staging import all_staged, create_views, flatten, staged_as_text
 from quarry.schema import FACT_COLUMNS, MART_COLUMNS, REPO_COLUMNS, USER_COLUMNS
 from quarry.session import new_work_dir
 from quarry.sources.tables import build_runs, landing_events, latest_run_ts
@@ -85,8 +86,10 @@ def staged_pull_request_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staged_event_views(spark: SparkSession, folder: str) -> DataFrame:
-    """The staging views of all registered types, created by name and read as one table."""
-    return all_staged(landing_events(spark, folder))
+    """The staging views of all registered types, created by name, and their rows as one table."""
+    landing = landing_events(spark, folder)
+    create_views(landing)
+    return all_staged(landing)
 
 
 def build_fact_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,6 +258,11 @@ def range_popular_repos(spark: SparkSession, folder: str) -> DataFrame:
                                   RANGE_START, RANGE_END)
 
 
+def contributor_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts ranked by whose work draws comments from accounts that draw comments."""
+    return influence.contributor_influence(landing_events(spark, folder))
+
+
 def model_key_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The seven key checks on the fact and both dimensions."""
     landing = landing_events(spark, folder)

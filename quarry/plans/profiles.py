@@ -57,10 +57,11 @@ def duplicate_event_ids(landing: DataFrame) -> DataFrame:
     """Ids stored more than once: rows, distinct loads, first and last load,
     and whether all copies are equal apart from the load time.
 
-    Two grouped passes: per (id, load) then per id.  Content equality is the
-    exact comparison of the smallest and largest content struct, so no row
-    list is ever collected for an id, however many copies it has."""
-    content = F.struct(*[F.col(c) for c in _CONTENT])
+    Two grouped passes: per (id, load) then per id.  Copies are equal if the
+    smallest and largest content struct are, so no row list is ever collected
+    for an id, however many copies it has.  The two long texts stand in it as
+    their SHA-256 digests, so no payload is shuffled."""
+    content = F.struct(*[F.sha2(c, 256) if c in ("payload", "other") else F.col(c) for c in _CONTENT])
     per_load = (landing.where(F.col("id").isNotNull())
                 .groupBy("id", "load_timestamp")
                 .agg(F.count(F.lit(1)).alias("n"), F.min(content).alias("lo"),

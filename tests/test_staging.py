@@ -66,3 +66,15 @@ def test_every_registered_type_has_a_view(spark):
     assert len(got) > len(types) and all(want[t] == n for t, n in got.items())
     assert "issue_user_json" in spark.table("staged_issues_event").columns
     assert "user_json" not in spark.table("staged_push_event").columns
+
+
+def test_all_views_come_from_one_read(spark):
+    folder = data_dir("odd")
+    together = J.staged_event_views(spark, folder)
+    assert together._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    for view in ("staged_pull_request_event", "staged_issue_comment_event", "staged_commit_comment_event",
+                 "staged_push_event"):
+        alone = spark.table(view)
+        kind = alone.first()["event_type"]
+        same = together.where(together.event_type == kind).select(*alone.columns)
+        assert Counter(map(tuple, same.collect())) == Counter(map(tuple, alone.collect()))
