@@ -224,7 +224,7 @@ def replace_rows(spark: SparkSession, table: Table, removed: DataFrame,
     info = (_key_join(searched, gone, key, "left_semi", null_keys_match)
             .select(*parts, F.lit(0).alias("adds"))
             .unionByName(add.select(*parts, F.lit(1).alias("adds")))
-            .groupBy(*parts).agg(F.min("adds").alias("adds")).collect())
+            .groupBy(*parts).agg(F.min("adds").alias("adds"), F.max("adds").alias("is_filled")).collect())
     touched = [tuple(r[p] for p in parts) for r in info]
     if not touched:
         return []
@@ -236,8 +236,10 @@ def replace_rows(spark: SparkSession, table: Table, removed: DataFrame,
     _SETTLED.discard(table.path)
     prepare_write(kept.unionByName(add), table).write.mode("overwrite").parquet(f"{table.path}/_merge/rows")
     staged = spark.read.schema(table.schema).parquet(f"{table.path}/_merge/rows")
-    filled = {tuple(r) for r in staged.select(*parts).distinct().collect()}
-    emptied = [_partition_dir(table, value) for value in touched if value not in filled]
+    # Only partitions that rows leave and none enter may end empty.
+    left = [value for value, r in zip(touched, info, strict=True) if not r["is_filled"]]
+    filled = {tuple(r) for r in staged.select(*parts).distinct().collect()} if left else set()
+    emptied = [_partition_dir(table, value) for value in left if value not in filled]
     _set_state(spark, table, True, emptied)
     _swap_in(spark, table, emptied)
     return touched

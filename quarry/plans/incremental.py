@@ -19,11 +19,13 @@ the tables the previous run left.  Two rule sets exist:
 - hourly activity: replaced on every run from the mart.
 
 *Corrected rules* (``corrected_run``): every run reads exactly the rows
-loaded since the previous run, whatever their event time; the fact keeps
+loaded since the last run that ended, whatever their event time; the fact keeps
 the earliest copy per id across stored and new rows (the earlier run wins
 ties); the dimensions keep the latest observation across stored and new
 rows; daily counts recount every day a run touches; the mart upserts the
-fact's new slice on id.  The corrected tables end equal to full builds.
+fact's new slice on id.  The corrected tables end equal to full builds, also
+if a run stops anywhere: the next one, in the same process or another,
+first repeats what was begun.
 
 Marks are read from a table before the run writes it.  Every write rewrites
 only the partitions it touches (see ``quarry.operators.tables``).
@@ -32,10 +34,12 @@ only the partitions it touches (see ``quarry.operators.tables``).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from quarry.functions import calendar as C
 from quarry.operators import tables as TB
@@ -57,6 +61,13 @@ ORDER = ("fact", "dim_user", "dim_repo", "mart", "daily_counts", "active_pushers
          "popular_repos", "hourly_activity")
 
 
+# The column each table is partitioned by.
+PARTITION = {
+    "fact": "created_day", "dim_user": "updated_day", "dim_repo": "updated_day",
+    "mart": "event_day", "daily_counts": "event_date", "active_pushers": "event_date",
+    "popular_repos": "event_date", "hourly_activity": "event_date",
+}
+
 # Under the corrected rules daily counts are recounted from the fact.
 DEPENDS_CORRECTED = dict(DEPENDS, daily_counts=("fact",))
 
@@ -91,6 +102,17 @@ def schedule(build_runs: DataFrame) -> list[Run]:
     return runs
 
 
+@dataclass
+class Progress:
+    """How far a build has come: rows loaded until ``ended`` are in all its tables.
+    The run until ``begun`` has stored the fact's changes in ``changes``, but may have
+    stopped before all tables took them in."""
+
+    ended: dt.datetime | None = None
+    begun: dt.datetime | None = None
+    changes: str | None = None
+
+
 @dataclass
 class Build:
     """The tables of one incremental build under ``root``."""
@@ -98,6 +120,7 @@ class Build:
     spark: SparkSession
     root: str
     tables: dict[str, TB.Table] = field(default_factory=dict)
+    known_progress: Progress | None = None
 
     def table(self, name: str, df: DataFrame, partition, cluster=()) -> TB.Table:
         if name not in self.tables:
@@ -105,9 +128,43 @@ class Build:
         return self.tables[name]
 
     def read(self, name: str) -> DataFrame | None:
+        """The stored rows of a table, which an earlier process may have written; None if there are none."""
         t = self.tables.get(name)
-        return TB.read(self.spark, t) if t is not None and TB.exists(self.spark, t) else None
-
+        if t is not None:
+            return TB.read(self.spark, t) if TB.exists(self.spark, t) else None
+        try:
+            stored = self.spark.read.parquet(f"{self.root}/{name}")
+        except AnalysisException:
+            return None
+        if PARTITION[name] not in stored.columns:
+            return None
+        t = TB.table_for(stored, f"{self.root}/{name}", PARTITION[name])
+        TB.finish(self.spark, t)
+        return TB.read(self.spark, t)
+
+    def progress(self) -> Progress:
+        if self.known_progress is None:
+            self.known_progress = Progress()
+            try:
+                row = self.spark.read.schema(PROGRESS).option(
+                    "timestampFormat", EXACT_TIME).json(f"{self.root}/progress").orderBy(F.desc("step")).first()
+            except AnalysisException:
+                row = None
+            if row is not None:
+                self.known_progress = Progress(row["ended"], row["begun"], row["changes"])
+        return self.known_progress
+
+    def note(self, progress: Progress) -> None:
+        """Add one line; the latest counts, so that a stop while writing loses nothing."""
+        (self.spark.range(0, 1, 1, 1).select(
+            F.unix_micros(F.current_timestamp()).alias("step"), F.lit(progress.ended).cast("timestamp").alias("ended"),
+            F.lit(progress.begun).cast("timestamp").alias("begun"), F.lit(progress.changes).cast("string").alias("changes"))
+         .write.mode("append").option("timestampFormat", EXACT_TIME).json(f"{self.root}/progress"))
+        self.known_progress = progress
+
+
+PROGRESS = "step bigint, ended timestamp, begun timestamp, changes string"
+EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def _merge(b: Build, name: str, rows: DataFrame, key, partition, cluster=()) -> list:
@@ -286,10 +343,10 @@ def _precedes(new_ts, old_ts):
             | (new_ts.isNotNull() & old_ts.isNotNull() & (new_ts < old_ts)))
 
 
-def fact_corrected_step(b: Build, new_rows: DataFrame) -> DataFrame | None:
-    """Keep the earliest copy per id across stored and new rows; the stored
-    (earlier run's) copy wins ties.  Returns the stored winners of this run
-    with the days they left (``old_day``), or None."""
+def fact_changes(b: Build, new_rows: DataFrame) -> DataFrame:
+    """The rows that enter the fact: the earliest copy per id across stored and
+    new rows; the stored (earlier run's) copy wins ties.  ``old_day`` is the day
+    a replaced row leaves."""
     rows = M.fact_rows(new_rows, REGISTERED_TYPES).where(F.col("id").isNotNull())
     slice_ = M.keep_first_copy(rows).withColumn("created_day", C.event_day("created_at"))
     stored = b.read("fact")
@@ -301,14 +358,7 @@ def fact_corrected_step(b: Build, new_rows: DataFrame) -> DataFrame | None:
                          | _precedes(F.col("created_at"), F.col("old_created"))))
     else:
         slice_ = slice_.withColumn("old_day", F.lit(None).cast("date"))
-    # The winners are read by the merge, the day recount and the mart; they
-    # are computed from the fact before it is rewritten, so store them once.
-    winners = TB.materialize(slice_.select(*FACT_COLUMNS, "created_day", "old_day"),
-                             "fact_winners")
-    table = b.table("fact", winners.drop("old_day"), "created_day", ("event_type", "id"))
-    if not TB.merge(b.spark, table, winners.drop("old_day"), ["id"]):
-        return None
-    return winners
+    return slice_.select(*FACT_COLUMNS, "created_day", "old_day")
 
 
 def daily_corrected_step(b: Build, winners: DataFrame) -> None:
@@ -366,20 +416,38 @@ def mart_corrected_step(b: Build, winners: DataFrame) -> None:
 
 
 def corrected_run(b: Build, landing: DataFrame, run: Run, tables: list[str]) -> None:
-    loaded = F.col("load_timestamp") <= F.lit(run.run_ts)
-    if run.previous_ts is not None:
-        loaded = loaded & (F.col("load_timestamp") > F.lit(run.previous_ts))
-    new_rows = landing.where(loaded)
-    if run.previous_ts is not None and run.previous_ts >= run.run_ts:
-        return
-    winners = fact_corrected_step(b, new_rows) if "fact" in tables else None
-    for name in ("dim_user", "dim_repo"):
-        if name in tables:
-            dim_corrected_step(b, new_rows, name)
-    if winners is not None and "daily_counts" in tables:
-        daily_corrected_step(b, winners)
-    if winners is not None and "mart" in tables:
-        mart_corrected_step(b, winners)
+    """Take in what was loaded since the last run that ended.  A run that stopped
+    after it had stored the fact's changes is repeated with the same changes first,
+    as the fact may hold them already.  All later steps may be repeated at will."""
+    begun = b.progress().begun
+    for until in ([begun] if begun else []) + [run.run_ts]:
+        progress = b.progress()
+        if progress.ended is not None and until <= progress.ended:
+            continue
+        loaded = F.col("load_timestamp") <= F.lit(until)
+        if progress.ended is not None:
+            loaded = loaded & (F.col("load_timestamp") > F.lit(progress.ended))
+        new_rows = landing.where(loaded)
+        winners = None
+        if "fact" in tables:
+            if progress.begun is None:
+                # Computed from the fact before it is rewritten; the merge, the day
+                # recount and the mart read them.
+                changes = f"{b.root}/changes/{uuid.uuid4().hex}"
+                fact_changes(b, new_rows).write.parquet(changes)
+                b.note(Progress(progress.ended, until, changes))
+            winners = b.spark.read.parquet(b.progress().changes)
+            table = b.table("fact", winners.drop("old_day"), "created_day", ("event_type", "id"))
+            if not TB.merge(b.spark, table, winners.drop("old_day"), ["id"]):
+                winners = None
+        for name in ("dim_user", "dim_repo"):
+            if name in tables:
+                dim_corrected_step(b, new_rows, name)
+        if winners is not None and "daily_counts" in tables:
+            daily_corrected_step(b, winners)
+        if winners is not None and "mart" in tables:
+            mart_corrected_step(b, winners)
+        b.note(Progress(until))
 
 
 def replay(spark: SparkSession, landing: DataFrame, build_runs: DataFrame,

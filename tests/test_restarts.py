@@ -9,10 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.jobs import ingest
+from quarry.jobs.reference_sql import DIM_USER_CORRECTED_SQL
 from quarry.operators import tables as TB
+from quarry.plans import incremental as inc
 from quarry.plans import ingest as I
+from quarry.schema import FACT_COLUMNS, USER_COLUMNS
 from quarry.sources import archive as A
+from quarry.sources.tables import read_table
 from quarry.streaming import hourly_counts as H
+from tests.conftest import assert_same_rows, data_dir, duckdb_rows
+from tests.sequential_reference import corrected_fact
 
 
 class Stopped(Exception):
@@ -96,3 +102,31 @@ def test_hourly_counts_after_a_stop(spark, tmp_path, monkeypatch, module, name,
     H.count_batch(spark, landing(("a", 3), ("c", 6), ("d", 5)), 1, state, counts)
     assert sorted((r.window_start.hour, r.num_events) for r in H.counts_view(spark, counts.path).collect()) == [
         (3, 1), (5, 2), (6, 1)]
+
+
+@pytest.mark.parametrize("module,name,call,after", [
+    (inc.Build, "note", 1, False), (TB, "merge", 3, False), (TB, "_swap_in", 1, False),
+    (inc, "daily_corrected_step", 2, False), (inc.Build, "note", 4, False)])
+def test_corrected_build_goes_on_after_a_stop(spark, tmp_path, monkeypatch, module, name, call, after):
+    """The run after the stop is a later one, in a process that knows nothing of the first."""
+    landing = read_table(spark, data_dir("odd"), "landing_events")
+    times = [dt.datetime(2024, 3, day) for day in (12, 20)] + [dt.datetime(2024, 5, 1)]
+    runs = [inc.Run(i, time, None) for i, time in enumerate(times)]
+    wanted = ["fact", "dim_user", "daily_counts"]
+    with monkeypatch.context() as patched:
+        stop_at(patched, module, name, call, after)
+        build = inc.Build(spark, str(tmp_path))
+        with pytest.raises(Stopped):
+            for run in runs:
+                inc.corrected_run(build, landing, run, wanted)
+    TB._SETTLED.clear()
+    build = inc.Build(spark, str(tmp_path))
+    inc.corrected_run(build, landing, runs[-1], wanted)
+    # Of equal copies the one of the earlier run stays, so load times depend on the runs.
+    fact = build.read("fact").select(*FACT_COLUMNS[:-1])
+    assert FACT_COLUMNS[-1] == "load_timestamp"
+    assert_same_rows(fact.collect(), [row[:-1] for row in corrected_fact(data_dir("odd"))])
+    counts = fact.groupBy(F.to_date("created_at"), "event_type").count()
+    assert_same_rows(build.read("daily_counts").select("event_date", "event_type", "total_events").collect(), counts.collect())
+    assert_same_rows(build.read("dim_user").select(*USER_COLUMNS).collect(),
+                     duckdb_rows(data_dir("odd"), DIM_USER_CORRECTED_SQL))
