@@ -7,12 +7,30 @@ import pytest
 
 from quarry.jobs import incremental as J
 from quarry.jobs import reference_sql as R
+from quarry.plans import incremental as inc
 from tests import sequential_reference as S
 from tests.conftest import assert_same_rows, data_dir, duckdb_rows
 
 DATASETS = ["odd"]
 
 
+@pytest.fixture(scope="module")
+def builds():
+    return {}
+
+
+@pytest.fixture(autouse=True)
+def one_replay_for_all(builds, monkeypatch):
+    """Jobs differ in the table they report, so one replay per rule set keeps the tables of all."""
+    def shared(spark, landing, runs, wanted, corrected=False):
+        key = (corrected, *landing.inputFiles())
+        if key not in builds:
+            tables = ["mart", "daily_counts"] if corrected else inc.ORDER
+            builds[key] = inc.replay(spark, landing, runs, tables, corrected)
+        return builds[key]
+    monkeypatch.setattr(J, "replay", shared)
+
+
 @pytest.fixture(scope="module", params=DATASETS)
 def replayed(request):
     folder = data_dir(request.param)
