@@ -98,7 +98,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     starts = stored(hits.groupBy("doc_id").agg(
         F.collect_set(F.struct("start", "n_shingles")).alias("starts")), "window-starts")
 
-    windows = (_with_shingles(texts.join(small_enough(starts), "doc_id"), "text")
+    windows = (_with_shingles(texts.join(small_enough(starts, "size(starts)"), "doc_id"), "text")
                .select("doc_id", "shingles", F.explode("starts").alias("at"))
                .select("doc_id", "at.start", "at.n_shingles",
                        F.slice("shingles", F.col("at.start") + 1, F.col("at.n_shingles")).alias("window"))
@@ -106,13 +106,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     numbers = F.sequence(F.lit(0), F.lit(RADIUS))
     near = (windows.withColumn("number", F.explode(numbers))
             .withColumn("bits", _block(F.col("print"), F.col("number")))
-            .join(small_enough(stored(items.withColumn("number", F.explode(numbers)).withColumn(
+            .join(small_enough(stored(items.drop("item").withColumn("number", F.explode(numbers)).withColumn(
                 "bits", _block(F.col("item_print"), F.col("number"))), "benchmark-blocks")),
                 ["n_shingles", "number", "bits"])
             .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
             # A pair that agrees in several blocks counts in the first of them.
             .where(~F.exists(numbers, lambda k: (k < F.col("number")) & (
-                _block(F.col("print"), k) == _block(F.col("item_print"), k)))))
+                _block(F.col("print"), k) == _block(F.col("item_print"), k))))
+            .join(items.select("item_id", "item"), "item_id"))
     similarity = weighted_similarity(F.col("window"), F.col("item"))
     return (near.withColumn("similarity", similarity).where(F.col("similarity") >= MIN_SIMILARITY)
             .groupBy("doc_id", "item_id")

@@ -5,13 +5,15 @@
    seven values may be similar: that misses one pair in 5,000 at a similarity
    of 0.8 and fewer above.  Only band hashes are shuffled, and a band's texts
    are tied to the smallest of them, never paired with each other.
-3. The texts that hang together this way are compared, all pairs of a group
-   inside tasks of bounded size.  MinHash values are compared 36 at a time, and
-   a pair is dropped once the posterior probability that its similarity reaches
-   the threshold is below the tolerance.  The remaining pairs are verified
-   exactly.  A task returns each text's number of links and its class so far,
-   not the pairs.
-4. Classes are joined over the tasks.
+3. In a large corpus, pages of one template hang together this way although no two
+   are similar.  So a large group is split: its texts stay together only where
+   they share one of their rarest shingles, as any similar two do.
+4. The texts of a group are compared, all pairs inside tasks of bounded size.
+   MinHash values are compared 36 at a time, and a pair is dropped once the
+   posterior probability that its similarity reaches the threshold is below the
+   tolerance.  The remaining pairs are verified exactly.  A task returns each
+   text's number of links and its class so far, not the pairs.
+5. Classes are joined over the tasks.
 """
 
 from __future__ import annotations
@@ -32,8 +34,12 @@ BANDS, ROWS = 36, 7
 HASHES = BANDS * ROWS
 STEP = 36
 TOLERANCE = 1e-4
-# Texts of one group that a task compares with each other or with as many more.
+# Texts of one group, and shingles in them, that a task compares with each other or
+# with as many more.
 CHUNK = 1000
+CHUNK_SHINGLES = 4_000_000
+# Counters for the frequencies of shingles; several shingles may share one.
+COUNTERS = 2**20
 
 _random = np.random.default_rng(20240229)
 FACTORS = _random.integers(0, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -132,8 +138,57 @@ def compare_chunk(rows: pd.DataFrame) -> pd.DataFrame:
 def _band_rows(batches):
     for rows in batches:
         hashes = [shingle_hashes(text) for text in rows["text"]]
-        yield pd.DataFrame({"digest": rows["digest"], "doc_id": rows["doc_id"], "bands": [
-            band_hashes(minhashes(h)) if len(h) else None for h in hashes]})
+        yield pd.DataFrame({"digest": rows["digest"], "doc_id": rows["doc_id"], "size": [len(h) for h in hashes],
+                            "bands": [band_hashes(minhashes(h)) if len(h) else None for h in hashes]})
+
+
+def _count_shingles(batches):
+    """In how many of a task's texts the shingles of each counter occur."""
+    counts = np.zeros(COUNTERS, np.int64)
+    for rows in batches:
+        for text in rows["text"]:
+            np.add.at(counts, shingle_hashes(text) % np.uint64(COUNTERS), 1)
+    seen = np.flatnonzero(counts)
+    yield pd.DataFrame({"counter": seen, "n": counts[seen]})
+
+
+def rarest_shingles(shingles: np.ndarray, frequency: np.ndarray) -> np.ndarray:
+    """The shingles of which two similar texts share at least one.
+
+    Similar texts share at least four fifths of the shingles of either.  With all
+    shingles in one order, here by frequency, the first shared one is
+    therefore among the first fifth, and one more, of both texts.
+    """
+    often = frequency[shingles % np.uint64(COUNTERS)]
+    n = len(shingles) - int(np.ceil(MIN_SIMILARITY * len(shingles) - 1e-9)) + 1
+    first = np.lexsort((shingles, often))[:n]
+    return shingles[first[often[first] > 1]].view(np.int64)
+
+
+def _ties(texts: DataFrame, marks: str) -> DataFrame:
+    """Tie texts that share an element of the array ``marks`` to the smallest of them."""
+    marked = texts.select(F.explode(marks).alias("mark"), "text_id")
+    smallest = marked.groupBy("mark").agg(
+        F.min("text_id").alias("first_id"), F.max("text_id").alias("last_id")).where("first_id < last_id")
+    return marked.join(smallest, "mark").select("text_id", "first_id")
+
+
+def split_by_rare_shingles(texts: DataFrame) -> DataFrame:
+    """Groups of ``texts`` (doc_id, text) that share one of their rarest shingles: node, component.
+
+    Similar texts are in one group; texts that share none have no row.
+    """
+    counts = texts.mapInPandas(_count_shingles, "counter int, n bigint").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    frequency = np.zeros(COUNTERS, np.int64)
+    frequency[counts["counter"]] = counts["n"]
+
+    def rarest(batches):
+        for rows in batches:
+            yield pd.DataFrame({"text_id": rows["doc_id"], "rare": [
+                rarest_shingles(shingle_hashes(text), frequency) for text in rows["text"]]})
+
+    return connected_components(_ties(stored(
+        texts.select("doc_id", "text").mapInPandas(rarest, "text_id bigint, rare array<bigint>"), "rare-shingles"), "rare"))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -149,15 +204,18 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     digests = texts.select("doc_id", F.sha2("text", 256).alias("digest"), "text")
     bands = stored(
-        digests.mapInPandas(_band_rows, "digest string, doc_id bigint, bands array<bigint>")
-        .groupBy("digest").agg(F.min("doc_id").alias("text_id"), F.first("bands").alias("bands")), "bands")
-
-    band = F.explode("bands").alias("band")
-    smallest = bands.select(band, "text_id").groupBy("band").agg(
-        F.min("text_id").alias("first_id"), F.max("text_id").alias("last_id")).where("first_id < last_id")
-    ties = bands.select(band, "text_id").join(smallest, "band").select("text_id", "first_id")
-    groups = stored(connected_components(ties), "groups")
-    chunks = groups.groupBy("component").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("n_chunks"))
+        digests.mapInPandas(_band_rows, "digest string, doc_id bigint, size bigint, bands array<bigint>")
+        .groupBy("digest").agg(F.min("doc_id").alias("text_id"), F.first("size").alias("size"),
+                               F.first("bands").alias("bands")), "bands")
+
+    groups = stored(connected_components(_ties(bands, "bands")), "groups")
+    large = groups.groupBy("component").count().where(F.col("count") > CHUNK).select("component")
+    spread = stored(groups.join(large, "component", "left_semi").select(F.col("node").alias("doc_id")), "large-groups")
+    if not spread.isEmpty():
+        groups = stored(groups.join(large, "component", "left_anti").select("node", "component").union(
+            split_by_rare_shingles(texts.join(small_enough(spread), "doc_id"))), "split-groups")
+    chunks = groups.join(bands.select(F.col("text_id").alias("node"), "size"), "node").groupBy("component").agg(
+        F.greatest(F.ceil(F.count("*") / CHUNK), F.ceil(F.sum("size") / CHUNK_SHINGLES)).cast("int").alias("n_chunks"))
 
     member = (groups.join(chunks, "component")
               .withColumn("chunk", F.pmod(F.xxhash64("node"), "n_chunks").cast("int"))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from quarry.session import new_work_dir
 
-# Rows of ids or hashes that are sent to every executor at most (some 50 MB);
+# Entries of ids or hashes that are sent to every executor at most (some 50 MB);
 # larger tables are joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ENTRIES = 1_000_000
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
@@ -23,9 +23,13 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def small_enough(rows: DataFrame) -> DataFrame:
-    """``rows``, a stored table of few short columns, marked for broadcast if it is small."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+def small_enough(rows: DataFrame, entries: str = "1") -> DataFrame:
+    """``rows``, a stored table of few short columns, marked for broadcast if it is small.
+
+    ``entries`` is the size of a row, for tables with an array in each.
+    """
+    total = rows.agg(F.sum(F.expr(entries))).first()[0] or 0
+    return F.broadcast(rows) if total <= BROADCAST_ENTRIES else rows
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:

@@ -202,6 +202,30 @@ def test_near_duplicates_equal_brute_force(spark):
         assert row["class_id"] == (row["doc_id"] if alone else min(i for i, t in enumerate(texts) if (t or "") in reached))
 
 
+def template_pages(n):
+    """Pages that share 60 of 80 words; the last word of every tenth differs in a copy of the page."""
+    frame = words(5, 60)
+    pages = [frame + words(1000 + i, 20) for i in range(n)]
+    return [" ".join(page) for page in pages] + [" ".join([*page[:-1], "changed"]) for page in pages[::10]]
+
+
+def test_pages_of_one_template_are_compared_with_copies_only(spark):
+    for n in (200, 400):
+        texts = template_pages(n)
+        groups = {}
+        for row in near_duplicates.split_by_rare_shingles(documents(spark, texts)).collect():
+            groups.setdefault(row["component"], set()).add(row["node"])
+        assert all({i * 10, n + i} <= groups[i * 10] for i in range(n // 10))
+        assert sum(len(group)**2 for group in groups.values()) <= 4 * len(texts)
+
+
+def test_copies_within_a_large_template_are_found(spark):
+    n = 1200
+    rows = near_duplicates.near_duplicate_classes(documents(spark, template_pages(n))).collect()
+    assert {r["doc_id"]: (r["class_id"], r["n_links"]) for r in rows} == {
+        i: (i, int(i % 10 == 0)) for i in range(n)} | {n + i: (i * 10, 1) for i in range(n // 10)}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(60).select("id", (F.col("id") + 1).alias("next")).union(spark.createDataFrame([(100, 101)], "a bigint, b bigint"))
     found = dict(map(tuple, components.connected_components(edges).collect()))
