@@ -1,12 +1,12 @@
 """A toxicity score from character n-grams weighted by naive Bayes.
 
-Every text is the set of the five- and eight-byte sequences in its words, in
-lower case.  Over
-all labelled texts, a sequence's log-count ratio tells how much more often
-toxic texts have it than others.  The sequences that tell the classes apart
-best become features with these ratios as values, and a logistic regression
-weighs them: naive Bayes where labels are few, a discriminative fit where they
-are many.
+Every text is the set of the sequences of five and of eight characters in its
+words, in lower case.  Over all labelled texts, a sequence's log-count ratio tells
+how much more often toxic texts have it than others.  Every sequence whose ratio is
+sure enough becomes a feature with this ratio as value, so their number grows
+with the labels.  A logistic regression weighs them by one common weight and a
+difference for each: naive Bayes for sequences that are rare in the rows it is
+fitted on, a discriminative fit for the others.
 """
 
 from __future__ import annotations
@@ -19,21 +19,22 @@ from pyspark.sql import functions as F
 SIZES = (5, 8)
 BUCKETS = 2**20
 SMOOTHING = 1.0
-# Features kept, and labelled rows the regression is fitted on at most (drawn by
-# a hash of their ids); the ratios use all labelled rows.
-FEATURES = 2000
-TRAINING_ROWS = 50_000
-PENALTY = 1e-3
-STEPS = 400
+# How many standard errors a sequence's counts are away from those by chance at least.
+CERTAINTY = 3.0
+# Labelled rows the regression is fitted on at most (drawn by a hash of their ids);
+# the ratios use all labelled rows.
+TRAINING_ROWS = 20_000
+PENALTY = 1e-4
+STEPS, RATE = 100, 0.02
 
 
 def sequences(text: str | None) -> np.ndarray:
-    """Hashes, below BUCKETS and each once, of the byte sequences within a text's words.
+    """Hashes, below BUCKETS and each once, of the character sequences within a text's words.
 
     The sign before and the sign after a word count as part of it, so that its
     first and last letters differ from inner ones.
     """
-    data = np.frombuffer(b" " + (text or "").lower().encode("utf-8", "surrogatepass") + b" ", np.uint8)
+    data = np.frombuffer(f" {(text or '').lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
     gaps = np.cumsum(data <= 32)
     found = []
     for size in SIZES:
@@ -60,10 +61,10 @@ def _count(batches):
 
 
 class ToxicityModel:
-    """Weights of byte sequences; ``score`` gives the probability that a text is toxic."""
+    """Weights of character sequences; ``score`` gives the probability that a text is toxic."""
 
-    def __init__(self, weights: dict[int, float], base: float):
-        self.weights, self.base = weights, base
+    def __init__(self, buckets: np.ndarray, weights: np.ndarray, base: float):
+        self.buckets, self.weights, self.base = buckets, weights, base
         self.table = None
 
     def __getstate__(self):
@@ -72,27 +73,33 @@ class ToxicityModel:
     def score(self, text: str | None) -> float:
         if self.table is None:
             self.table = np.zeros(BUCKETS)
-            self.table[list(self.weights)] = list(self.weights.values())
-        return float(1 / (1 + np.exp(-self.base - self.table[sequences(text)].sum())))
+            self.table[self.buckets] = self.weights
+        margin = self.base + self.table[sequences(text)].sum()
+        return float(1 / (1 + np.exp(-np.clip(margin, -500, 500))))
 
 
 def _fit(features: list[np.ndarray], labels: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, float]:
-    """Logistic regression on texts given as arrays of feature numbers."""
+    """Logistic regression on texts given as arrays of feature numbers: a weight per feature, and the base.
+
+    The last two parameters are the weight common to all features and the base;
+    only the differences from the common weight are penalised.
+    """
+    n = len(values)
     row = np.repeat(np.arange(len(features)), [len(f) for f in features])
     column = np.concatenate(features).astype(np.int64) if len(row) else np.empty(0, np.int64)
     entry = values[column]
-    weights, base = np.zeros(len(values)), float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
-    first, second, base_moments = np.zeros(len(values)), np.zeros(len(values)), [0.0, 0.0]
+    total = np.bincount(row, entry, len(labels))
+    weights, first, second = np.zeros(n + 2), np.zeros(n + 2), np.zeros(n + 2)
+    weights[-1] = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
     for step in range(1, STEPS + 1):
-        margin = base + np.bincount(row, entry * weights[column], len(labels))
-        error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels) / len(labels)
-        gradient = np.bincount(column, entry * error[row], len(values)) + PENALTY * weights
+        margin = weights[-1] + weights[-2] * total + np.bincount(row, entry * weights[column], len(labels))
+        error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels) / max(1, len(labels))
+        differences = np.bincount(column, entry * error[row], n) + PENALTY * weights[:n]
+        gradient = np.r_[differences, total @ error, error.sum()]
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
-        base_moments = [0.9 * base_moments[0] + 0.1 * error.sum(), 0.999 * base_moments[1] + 0.001 * error.sum()**2]
-        rate = 0.05 * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+        rate = RATE * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         weights -= rate * first / (np.sqrt(second) + 1e-8)
-        base -= rate * base_moments[0] / (np.sqrt(base_moments[1]) + 1e-8)
-    return weights, base
+    return weights[:n] + weights[-2], float(weights[-1])
 
 
 def train(labelled: DataFrame) -> ToxicityModel:
@@ -101,14 +108,18 @@ def train(labelled: DataFrame) -> ToxicityModel:
               .groupBy("bucket").agg(F.sum("others").alias("others"), F.sum("toxic").alias("toxic")))
     texts = counts.where("bucket = -1").first()
     if texts is None or not texts["others"] + texts["toxic"]:
-        return ToxicityModel({}, 0.0)
+        return ToxicityModel(np.empty(0, np.int64), np.empty(0), 0.0)
     p = (F.col("toxic") + SMOOTHING) / (texts["toxic"] + 2 * SMOOTHING)
     q = (F.col("others") + SMOOTHING) / (texts["others"] + 2 * SMOOTHING)
     ratio = F.log(p / q)
-    # How sure the ratio is: it over its standard error.
-    certainty = F.abs(ratio) / F.sqrt(1 / (F.col("toxic") + SMOOTHING) + 1 / (F.col("others") + SMOOTHING))
-    chosen = (counts.where("bucket >= 0").select("bucket", ratio.alias("ratio"), certainty.alias("certainty"))
-              .orderBy(F.desc("certainty"), "bucket").limit(FEATURES).toPandas())
+    # The likelihood ratio of the counts against equal shares in both classes, as standard errors.
+    seen = F.col("toxic") + F.col("others")
+    share = texts["toxic"] / (texts["toxic"] + texts["others"])
+    certainty = F.sqrt(2 * sum(F.when(F.col(name) > 0, F.col(name) * F.log(F.col(name) / (seen * part))).otherwise(0.0)
+                               for name, part in (("toxic", share), ("others", 1 - share))))
+    # At most BUCKETS rows of two numbers.
+    chosen = (counts.where((F.col("bucket") >= 0) & (certainty >= CERTAINTY))
+              .select("bucket", ratio.alias("ratio")).orderBy("bucket").toPandas())
     number = np.full(BUCKETS, -1, np.int32)
     number[chosen["bucket"]] = range(len(chosen))
 
@@ -123,7 +134,7 @@ def train(labelled: DataFrame) -> ToxicityModel:
     rows = sample.select("text", "label").mapInPandas(features, "label int, features array<int>").toPandas()
     values = chosen["ratio"].to_numpy()
     weights, base = _fit(list(rows["features"]), rows["label"].to_numpy(float), values)
-    return ToxicityModel(dict(zip(chosen["bucket"].tolist(), (weights * values).tolist(), strict=True)), base)
+    return ToxicityModel(chosen["bucket"].to_numpy(), weights * values, base)
 
 
 def score(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:

@@ -245,6 +245,17 @@ def test_toxicity_learns_words(spark):
     assert nothing.score("x") == 0.5
 
 
+def test_toxicity_learns_a_large_vocabulary(spark):
+    """Made-up insults, each in few texts: most texts with one that was seen are recognised."""
+    draw = random.Random(8)
+    insults = ["".join(draw.choice("bcdfghjkvz") + draw.choice("aeiouéя") for _ in range(4)) for _ in range(600)]
+    rows = [(i, " ".join(words(i, 30) + draw.sample(insults, 3) * (i % 4 == 0)), int(i % 4 == 0)) for i in range(4000)]
+    model = toxicity.train(spark.createDataFrame(rows, "doc_id bigint, text string, label int"))
+    caught = sum(model.score(" ".join(words(9000 + i, 30) + draw.sample(insults, 3))) > 0.5 for i in range(200))
+    wrong = sum(model.score(" ".join(words(9500 + i, 30))) > 0.5 for i in range(200))
+    assert caught >= 180 and wrong <= 4
+
+
 def test_quality_learns_shape(spark):
     rows = [(i, " ".join(words(i, 60)) if i % 3 else " | ".join(words(i, 60)).upper(), int(i % 3 > 0)) for i in range(300)]
     labelled = quality.describe(spark.createDataFrame(rows, "doc_id bigint, text string, label int"))
