@@ -26,6 +26,8 @@ CERTAINTY = 3.0
 TRAINING_ROWS = 20_000
 PENALTY = 1e-4
 STEPS, RATE = 100, 0.02
+# Texts that a step of the fit handles at a time.
+BLOCK = 1000
 
 
 def sequences(text: str | None) -> np.ndarray:
@@ -78,24 +80,27 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(margin, -500, 500))))
 
 
-def _fit(features: list[np.ndarray], labels: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, float]:
-    """Logistic regression on texts given as arrays of feature numbers: a weight per feature, and the base.
+def _fit(features: list[bytes], labels: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, float]:
+    """Logistic regression on texts given as packed feature numbers: a weight per feature, and the base.
 
     The last two parameters are the weight common to all features and the base;
-    only the differences from the common weight are penalised.
+    only the differences from the common weight are penalised.  Each step goes
+    over the texts in blocks, which bounds the memory it takes.
     """
     n = len(values)
-    row = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    column = np.concatenate(features).astype(np.int64) if len(row) else np.empty(0, np.int64)
-    entry = values[column]
-    total = np.bincount(row, entry, len(labels))
+    blocks = [(b"".join(features[i:i + BLOCK]), [len(f) // 4 for f in features[i:i + BLOCK]], labels[i:i + BLOCK])
+              for i in range(0, len(features), BLOCK)]
     weights, first, second = np.zeros(n + 2), np.zeros(n + 2), np.zeros(n + 2)
     weights[-1] = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
     for step in range(1, STEPS + 1):
-        margin = weights[-1] + weights[-2] * total + np.bincount(row, entry * weights[column], len(labels))
-        error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels) / max(1, len(labels))
-        differences = np.bincount(column, entry * error[row], n) + PENALTY * weights[:n]
-        gradient = np.r_[differences, total @ error, error.sum()]
+        gradient = np.r_[PENALTY * weights[:n], 0.0, 0.0]
+        full = values * (weights[:n] + weights[-2])
+        for packed, sizes, truth in blocks:
+            column, row = np.frombuffer(packed, np.int32), np.repeat(np.arange(len(sizes)), sizes)
+            margin = weights[-1] + np.bincount(row, full[column], len(sizes))
+            error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - truth) / len(labels)
+            slopes = np.bincount(column, error[row], n) * values
+            gradient += np.r_[slopes, slopes.sum(), error.sum()]
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
         rate = RATE * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         weights -= rate * first / (np.sqrt(second) + 1e-8)
@@ -126,12 +131,12 @@ def train(labelled: DataFrame) -> ToxicityModel:
     def features(batches):
         for rows in batches:
             found = [number[sequences(text)] for text in rows["text"]]
-            yield pd.DataFrame({"label": rows["label"], "features": [f[f >= 0] for f in found]})
+            yield pd.DataFrame({"label": rows["label"], "features": [f[f >= 0].tobytes() for f in found]})
 
     # The hashes of ids are spread evenly, so this takes TRAINING_ROWS texts or a few more or less.
     share = min(1.0, TRAINING_ROWS / (texts["others"] + texts["toxic"]))
     sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    rows = sample.select("text", "label").mapInPandas(features, "label int, features array<int>").toPandas()
+    rows = sample.select("text", "label").mapInPandas(features, "label int, features binary").toPandas()
     values = chosen["ratio"].to_numpy()
     weights, base = _fit(list(rows["features"]), rows["label"].to_numpy(float), values)
     return ToxicityModel(chosen["bucket"].to_numpy(), weights * values, base)
