@@ -43,7 +43,7 @@ def replace_personal_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, checked by decoding them: doc_id, ids, n_tokens, is_exact."""
-    return byte_pairs.encode(docs, byte_pairs.read_ranks()).select("doc_id", "ids", "n_tokens", "is_exact")
+    return byte_pairs.encode(docs, byte_pairs.read_ranks(), with_decoded=False)
 
 
 STAGES = [

@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterable
 from itertools import chain
 
@@ -45,6 +46,16 @@ def _distinct(runs: Iterable[list[str]]) -> list[bytes]:
     return [run.encode() for run in set(chain.from_iterable(runs))]
 
 
+def numbered_runs(texts: Iterable[str]) -> tuple[dict[str, int], list[np.ndarray]]:
+    """The distinct runs of a block with their numbers, and each text as the numbers of its runs.
+
+    A block has millions of runs but few distinct ones, so only those are kept as text.
+    """
+    number_of: defaultdict[str, int] = defaultdict()
+    number_of.default_factory = number_of.__len__
+    return number_of, [np.fromiter(map(number_of.__getitem__, RUN.findall(text)), np.uint32) for text in texts]
+
+
 class TokenBytes:
     """The table of token bytes: all of them in one row, and where each id's begin and end."""
 
@@ -66,13 +77,14 @@ class TokenBytes:
         return b"".join(some(numbered[i:i + TOGETHER]) for i in range(0, len(numbered), TOGETHER))
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def encode(docs: DataFrame, ranks: dict[bytes, int], with_decoded: bool = True) -> DataFrame:
     """Token ids of every whole text and back: doc_id, ids, n_tokens, decoded, is_exact.
 
     ``docs`` has doc_id and text; other columns are ignored.  The ids are those
     of the tiktoken library without special tokens.  A null or empty text has
     none.  decoded holds the bytes that the ids stand for; is_exact tells whether
-    they are the text's.
+    they are the text's.  Without ``with_decoded`` the ids are decoded and compared
+    too, but the bytes are not returned, which saves memory.
     """
     blocks, n_blocks = into_blocks(docs)
     token_bytes = TokenBytes(ranks)
@@ -98,26 +110,28 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         return pd.DataFrame(answers, columns=["block", "part", "lengths", "ids"])
 
     def reassemble(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        texts = texts_of(rows)
-        runs = [RUN.findall(text) for text in texts]
-        parts = in_parts(_distinct(runs), n_blocks)
-        ids_of: dict[str, bytes] = {}
+        number_of, numbered = numbered_runs(texts_of(rows))
+        parts = in_parts(map(str.encode, number_of), n_blocks)
+        ids_of = [b""] * len(number_of)
         for part, lengths, ids in zip(answers["part"], answers["lengths"], answers["ids"], strict=True):
             ids = numbers(ids, narrow).astype("<u4").tobytes()
             ends = (np.cumsum(numbers(lengths, "<u4")) * 4).tolist()
             for word, start, end in zip(parts[part], [0, *ends], ends, strict=False):
-                ids_of[word.decode()] = ids[start:end]
-        joined = [b"".join(map(ids_of.__getitem__, found)) for found in runs]
-        decoded = [token_bytes.join(ids) for ids in joined]
-        return pd.DataFrame({
-            "doc_id": rows["doc_id"], "ids": joined, "n_tokens": [len(ids) // 4 for ids in joined], "decoded": decoded,
-            "is_exact": [text.encode() == data for text, data in zip(texts, decoded, strict=True)]})
+                ids_of[number_of[word.decode()]] = ids[start:end]
+        joined = [b"".join(map(ids_of.__getitem__, found.tolist())) for found in numbered]
+        encoded = pd.DataFrame({"doc_id": rows["doc_id"], "ids": joined, "n_tokens": [len(ids) // 4 for ids in joined]})
+        decoded = map(token_bytes.join, joined)
+        if with_decoded:
+            decoded = encoded["decoded"] = [*decoded]
+        encoded["is_exact"] = [text.encode() == data for text, data in zip(texts_of(rows), decoded, strict=True)]
+        return encoded
 
     answers = (blocks.groupBy("block").applyInPandas(list_words, LIST)
                .groupBy("part", "slice").applyInPandas(
                    encode_words, "block int, part int, lengths binary, ids binary"))
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
-        reassemble, "doc_id bigint, ids binary, n_tokens bigint, decoded binary, is_exact boolean")
+        reassemble, "doc_id bigint, ids binary, n_tokens bigint, "
+                    + "decoded binary, " * with_decoded + "is_exact boolean")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

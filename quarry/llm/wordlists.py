@@ -16,7 +16,7 @@ blocks that are answered together) grow in number with the corpus, not in size.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -50,10 +50,10 @@ def into_blocks(docs: DataFrame, *more: Column) -> tuple[DataFrame, int]:
                        block.alias("block")).repartition(n_blocks, "block"), n_blocks
 
 
-def texts_of(rows: pd.DataFrame) -> list[str]:
-    """The texts of a block's documents."""
+def texts_of(rows: pd.DataFrame) -> Iterator[str]:
+    """The texts of a block's documents, one at a time."""
     decompressor = zstandard.ZstdDecompressor()
-    return [decompressor.decompress(text).decode() for text in rows["text"]]
+    return (decompressor.decompress(text).decode() for text in rows["text"])
 
 
 def in_parts(words: Iterable[bytes], n_parts: int) -> dict[int, list[bytes]]:

@@ -6,6 +6,7 @@ Keys, passwords, card numbers, addresses and chats below are invented.
 import math
 import random
 import re
+import tracemalloc
 from hashlib import sha256
 
 import numpy as np
@@ -149,6 +150,19 @@ def test_tokens_round_trip(spark):
     assert [bytes(row["decoded"]).decode() for row in rows] == [text or "" for text in texts]
     assert all(row["is_exact"] and row["n_tokens"] == len(row["ids"]) // 4 for row in rows)
     assert byte_pairs.decode(encoded.select("doc_id", "ids"), ranks).exceptAll(encoded.select("doc_id", "ids", "decoded")).isEmpty()
+    assert byte_pairs.encode(documents(spark, texts), ranks, with_decoded=False).exceptAll(encoded.drop("decoded")).isEmpty()
+
+
+def test_a_block_keeps_each_distinct_run_once():
+    text = "one two  three " * 1000
+    tracemalloc.start()
+    number_of, numbered = byte_pairs.numbered_runs(text for _ in range(200))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    runs = [*number_of]
+    assert all("".join(runs[n] for n in found) == text for found in numbered[::50])
+    # As texts, these 800,000 runs would take some 50 bytes each.
+    assert most < 10 * sum(map(len, numbered))
 
 
 # --------------------------------------------------------- decontamination
