@@ -450,6 +450,23 @@ def corrected_run(b: Build, landing: DataFrame, run: Run, tables: list[str]) ->
         b.note(Progress(until))
 
 
+def by_load_day(landing: DataFrame, tables: list[str]) -> DataFrame:
+    """What runs that maintain ``tables`` read of landing, stored once with one folder per load day.
+
+    A run asks for the rows of its own few loads.  Parquet notes the load times of
+    every file, so the run skips the files of other days; in landing any file may hold
+    such rows, and each run would read all payloads."""
+    roles = (*M.USER_ROLES, *M.USER_ROLES_CORRECTED, *M.REPO_ROLES) if {"dim_user", "dim_repo"} & {*tables} else ()
+    payload = F.when(F.col("type").isin(sorted({t for _, t, _ in roles})), F.col("payload"))
+    rows = landing.select(
+        "id", "type", "public", payload.alias("payload"),
+        *[F.struct(F.col(f"{part}.id").alias("id")).alias(part) for part in ("repo", "actor", "org")],
+        "created_at", "load_timestamp", C.event_day("load_timestamp").alias("load_day"))
+    path = new_work_dir(landing.sparkSession, "landing")
+    rows.write.partitionBy("load_day").parquet(path)
+    return landing.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def replay(spark: SparkSession, landing: DataFrame, build_runs: DataFrame,
            wanted, corrected: bool = False, root: str | None = None) -> Build:
     """Run the whole schedule, maintaining ``wanted`` tables and the tables
@@ -457,6 +474,7 @@ def replay(spark: SparkSession, landing: DataFrame, build_runs: DataFrame,
     tables = closure(wanted, corrected)
     b = Build(spark, root or new_work_dir(spark, "incremental"))
     step = corrected_run if corrected else original_run
+    loads = by_load_day(landing, tables)
     for run in schedule(build_runs):
-        step(b, landing, run, tables)
+        step(b, loads, run, tables)
     return b

@@ -1,0 +1,22 @@
+"""The stored loads that scheduled builds read.  The events are made up for the test."""
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from quarry.plans import incremental as inc
+from quarry.plans import models as M
+
+
+def test_files_hold_one_load_day_and_all_that_builds_read(spark):
+    landing = spark.createDataFrame(
+        [(str(i), kind, True, '{"issue": {"user": {"id": %d}}}' % i, (i,), (i,), None, dt.datetime(2024, 5, 1),
+          dt.datetime(2024, 5, 2 + i % 3, i % 24)) for i in range(60) for kind in ("IssuesEvent", "PushEvent")],
+        "id string, type string, public boolean, payload string, repo struct<id: bigint>, actor struct<id: bigint>, "
+        "org struct<id: bigint>, created_at timestamp, load_timestamp timestamp").coalesce(1)
+    loads = inc.by_load_day(landing, ["dim_user"])
+    files = loads.groupBy(F.input_file_name()).agg(F.count_distinct(F.to_date("load_timestamp")).alias("n_days")).collect()
+    assert [row["n_days"] for row in files] == [1, 1, 1]
+    for read in (M.fact_rows, M.user_observations):
+        assert sorted(map(str, read(loads).collect())) == sorted(map(str, read(landing).collect()))
+    assert inc.by_load_day(landing, ["fact"]).where("payload IS NOT NULL").isEmpty()
