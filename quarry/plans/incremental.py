@@ -402,7 +402,8 @@ def dim_corrected_step(b: Build, new_rows: DataFrame, name: str) -> None:
     else:
         obs = M.repo_observations(new_rows)
         key, name_col, columns = "repo_id", "repo_name", REPO_COLUMNS
-    slice_ = obs.withColumnRenamed("id", "obs_id")
+    # Both the keys to look up and the merge read them: payloads are parsed once.
+    slice_ = TB.materialize(obs.withColumnRenamed("id", "obs_id"), f"{name}_seen")
     best = _latest_with_stored(b, name, slice_, key, name_col, columns)
     _merge(b, name, best.withColumn("updated_day", C.event_day("updated_at")),
            [key], "updated_day", (key,))
