@@ -224,36 +224,66 @@ def _mark(marks: dict, name: str):
     return m, n > 0
 
 
-def fact_step(b: Build, visible: DataFrame, marks: dict) -> None:
+def store_loads(b: Build, landing: DataFrame, until: dt.datetime, tables: list[str]) -> dict[str, DataFrame]:
+    """What the fact and the dimensions read from the landing rows loaded until ``until``, by table.
+
+    Landing is read and its payloads are parsed once for all runs.  Only the few
+    columns the models use are stored, by load day, so that a run opens just the
+    days it asks for."""
+    landing = landing.where(F.col("load_timestamp") <= F.lit(until))
+    found = {"fact": (M.fact_rows(landing, FACT_TYPES), "event_type"),
+             "dim_user": (M.user_observations(landing, M.USER_ROLES), "load_timestamp"),
+             "dim_repo": (M.repo_observations(landing), "updated_at")}
+    loads = {}
+    for name, (rows, order) in found.items():
+        if name in tables:
+            rows = rows.withColumn("load_day", C.event_day("load_timestamp"))
+            table = TB.table_for(rows, new_work_dir(b.spark, f"{name}_loads"), "load_day", (order,))
+            TB.write(rows, table)
+            loads[name] = TB.read(b.spark, table)
+    return loads
+
+
+def _until(run_ts: dt.datetime):
+    """Rows loaded at or before a time; the day alone decides which partitions are opened."""
+    return (F.col("load_day") <= C.event_day(F.lit(run_ts))) & (F.col("load_timestamp") <= F.lit(run_ts))
+
+
+def _after(mark: str):
+    """Rows loaded later than a mark; the day alone decides which partitions are opened."""
+    since = F.lit(mark).cast("timestamp")
+    return (F.col("load_day") >= C.event_day(since)) & (F.col("load_timestamp") > since)
+
+
+def fact_step(b: Build, rows: DataFrame, marks: dict) -> None:
     """Rows of each type loaded after the fact's latest load of that type
     (every row of a type the fact lacks); one row per id; merged on id."""
-    rows = M.fact_rows(visible, FACT_TYPES)
     if "fact" in marks:
         per_type = {k: m for k, m, _ in marks["fact"] if k is not None}
-        cond = ~F.col("event_type").isin(list(per_type)) if per_type else F.lit(True)
+        lacking = [t for t in FACT_TYPES if t not in per_type]
+        cond = F.col("event_type").isin(lacking) if lacking else F.lit(False)
         for event_type, m in per_type.items():
             if m is not None:
-                cond = cond | ((F.col("event_type") == event_type)
-                               & (F.col("load_timestamp") > F.lit(m).cast("timestamp")))
+                cond = cond | ((F.col("event_type") == event_type) & _after(m))
         rows = rows.where(cond)
     fact = M.keep_first_copy(rows).withColumn("created_day", C.event_day("created_at"))
     _merge(b, "fact", fact, ["id"], "created_day", ("event_type", "id"))
 
 
-def dim_user_step(b: Build, visible: DataFrame, marks: dict) -> None:
+def dim_user_step(b: Build, observations: DataFrame, marks: dict) -> None:
     mark = _mark(marks, "dim_user")
     if mark is not None and mark[0] is not None:
-        visible = visible.where(F.col("load_timestamp") > F.lit(mark[0]).cast("timestamp"))
-    users = M.latest_users(M.user_observations(visible, M.USER_ROLES))
+        observations = observations.where(_after(mark[0]))
+    users = M.latest_users(observations)
     _merge(b, "dim_user", users.withColumn("updated_day", C.event_day("updated_at")),
            ["user_id"], "updated_day", ("user_id",))
 
 
-def dim_repo_step(b: Build, visible: DataFrame, marks: dict) -> None:
+def dim_repo_step(b: Build, observations: DataFrame, marks: dict) -> None:
     mark = _mark(marks, "dim_repo")
     if mark is not None and mark[0] is not None:
-        visible = visible.where(F.col("created_at") > F.lit(mark[0]).cast("timestamp"))
-    repos = M.latest_repos(M.repo_observations(visible))
+        observations = observations.where(F.col("updated_at") > F.lit(mark[0]).cast("timestamp"))
+    repos = M.latest_repos(observations)
     _merge(b, "dim_repo", repos.withColumn("updated_day", C.event_day("updated_at")),
            ["repo_id"], "updated_day", ("repo_id",))
 
@@ -310,8 +340,8 @@ def hourly_step(b: Build, as_of: dt.datetime) -> None:
     b.tables["hourly_activity"] = TB.table_for(rows, path, "event_date")
 
 
-def original_run(b: Build, landing: DataFrame, run: Run, tables: list[str]) -> None:
-    visible = landing.where(F.col("load_timestamp") <= F.lit(run.run_ts))
+def original_run(b: Build, loads: dict[str, DataFrame], run: Run, tables: list[str]) -> None:
+    """One scheduled run; ``loads`` comes from ``store_loads``."""
     # Each table's mark only moves when that table is written, so all marks
     # are read together before the run writes anything.
     marks = read_marks(b, tables)
@@ -320,11 +350,11 @@ def original_run(b: Build, landing: DataFrame, run: Run, tables: list[str]) -> N
     # since the mart appends its boundary rows on every run.
     retry = run.previous_ts is not None and run.previous_ts >= run.run_ts
     if "fact" in tables and not retry:
-        fact_step(b, visible, marks)
+        fact_step(b, loads["fact"].where(_until(run.run_ts)), marks)
     if "dim_user" in tables and not retry:
-        dim_user_step(b, visible, marks)
+        dim_user_step(b, loads["dim_user"].where(_until(run.run_ts)), marks)
     if "dim_repo" in tables and not retry:
-        dim_repo_step(b, visible, marks)
+        dim_repo_step(b, loads["dim_repo"].where(_until(run.run_ts)), marks)
     if "mart" in tables:
         mart_step(b, marks)
     for name in ("daily_counts", "active_pushers", "popular_repos"):
@@ -457,7 +487,12 @@ def replay(spark: SparkSession, landing: DataFrame, build_runs: DataFrame,
     they depend on; returns the build with its tables."""
     tables = closure(wanted, corrected)
     b = Build(spark, root or new_work_dir(spark, "incremental"))
-    step = corrected_run if corrected else original_run
-    for run in schedule(build_runs):
-        step(b, landing, run, tables)
+    runs = schedule(build_runs)
+    if runs and not corrected:
+        loads = store_loads(b, landing, runs[-1].run_ts, tables)
+    for run in runs:
+        if corrected:
+            corrected_run(b, landing, run, tables)
+        else:
+            original_run(b, loads, run, tables)
     return b

@@ -3,16 +3,57 @@ corrected builds against full builds."""
 
 import math
 
+import duckdb
 import pytest
 
 from quarry.jobs import incremental as J
 from quarry.jobs import reference_sql as R
 from quarry.plans import incremental as inc
+from quarry.schema import FACT_COLUMNS, MART_COLUMNS, REPO_COLUMNS, USER_COLUMNS
+from quarry.sources.tables import build_runs, landing_events
 from tests import sequential_reference as S
 from tests.conftest import assert_same_rows, data_dir, duckdb_rows
 
 DATASETS = ["odd"]
 
+# Made up for the test: (id, type, payload, created_at, load_timestamp), loaded on three days.
+ANN = '{"issue": {"user": {"id": 7, "login": "ann", "type": "User"}}}'
+ANNA = ANN.replace("ann", "anna")
+PULL = '{"pull_request": {"user": {"id": 8}, "base": {"repo": {"id": 5, "name": "old"}}, "head": {"repo": {"id": 6}}}}'
+EVENTS = [
+    ("1", "IssuesEvent", ANN, "2024-03-01 10:00:00", "2024-03-02 01:00:00"),
+    ("1", "IssuesEvent", ANN, "2024-03-01 10:00:00", "2024-03-02 01:00:00"),
+    (None, "PushEvent", None, None, "2024-03-02 01:00:00"),
+    ("7", "PushEvent", "{}", "2024-03-01 12:00:00", "2024-03-02 01:00:00"),
+    ("2", "PullRequestEvent", PULL, "2024-03-01 11:00:00", "2024-03-02 02:00:00"),
+    ("2", "WatchEvent", "{}", "2024-03-03 09:00:00", "2024-03-04 01:00:00"),
+    ("3", "PullRequestEvent", PULL.replace("old", "older"), "2024-02-01 09:00:00", "2024-03-04 01:00:00"),
+    ("4", "IssuesEvent", "not JSON", "2024-03-03 10:00:00", "2024-03-04 02:00:00"),
+    ("5", "IssuesEvent", ANNA, "2024-02-28 10:00:00", "2024-03-04 02:00:00"),
+    (None, None, ANNA, "2024-03-03 12:00:00", "2024-03-04 03:00:00"),
+    ("6", "PushEvent", "{}", "2024-03-08 10:00:00", "2024-03-09 01:00:00"),
+]
+# The first run finds nothing loaded yet, the last one is a retry.
+RUNS = ["2024-03-01 00:00:00", "2024-03-03 00:00:00", "2024-03-05 00:00:00", "2024-03-05 00:00:00"]
+
+
+def write_folder(folder) -> str:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute("CREATE TABLE e (id VARCHAR, type VARCHAR, payload VARCHAR, created_at TIMESTAMPTZ, load_timestamp TIMESTAMPTZ)")
+    con.executemany("INSERT INTO e VALUES (?, ?, ?, ?, ?)", EVENTS)
+    con.execute("CREATE TABLE r (run_id BIGINT, run_ts TIMESTAMPTZ, trigger VARCHAR)")
+    con.executemany("INSERT INTO r VALUES (?, ?, 'schedule')", [*enumerate(RUNS)])
+    account = "{'id': 7::BIGINT, 'login': 'ann', 'gravatar_id': '', 'avatar_url': '', 'url': ''}"
+    for name, sql in {
+        "landing_events": f"""SELECT id, type, true AS public, payload, {{'id': 5::BIGINT, 'name': 'r', 'url': ''}} AS repo,
+            {account} AS actor, {account} AS org, created_at, NULL::VARCHAR AS other, load_timestamp FROM e""",
+        "build_runs": "FROM r",
+        "archive_lines": "SELECT 'f' AS file_name, 1::BIGINT AS line_no, '' AS line",
+    }.items():
+        con.execute(f"COPY ({sql}) TO '{folder}/{name}.parquet'")
+    return str(folder)
+
 
 @pytest.fixture(scope="module")
 def builds():
@@ -51,6 +92,21 @@ def test_original_replay(spark, replayed, job, table):
     assert_same_rows(job(spark, folder).collect(), ref.con.execute(f"SELECT * FROM {table}").fetchall())
 
 
+def test_runs_take_odd_rows_from_landing_read_once(spark, tmp_path, monkeypatch):
+    folder, read = write_folder(tmp_path), []
+    keep = inc.M.keep_first_copy
+    monkeypatch.setattr(inc.M, "keep_first_copy", lambda rows: read.extend(rows.inputFiles()) or keep(rows))
+    landing = landing_events(spark, folder)
+    build = inc.replay(spark, landing, build_runs(spark, folder), ["mart", "daily_counts", "active_pushers"])
+    assert read and not set(read) & set(landing.inputFiles())
+    ref = S.original_replay(folder)
+    for name, table, columns in [
+            ("fact", "fact", FACT_COLUMNS), ("dim_user", "dim_user", USER_COLUMNS), ("dim_repo", "dim_repo", REPO_COLUMNS),
+            ("mart", "mart", MART_COLUMNS), ("daily_counts", "daily", J._COLUMNS["daily_counts"]),
+            ("active_pushers", "pushers", J._COLUMNS["active_pushers"])]:
+        assert_same_rows(build.read(name).select(*columns).collect(), ref.con.execute(f"SELECT * FROM {table}").fetchall())
+
+
 def test_hourly_activity_replay(spark, replayed):
     folder, ref = replayed
     exact = {r[:3]: r for r in ref.hourly_exact()}
