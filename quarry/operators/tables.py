incremental_active_pushers_replay: merge without making keys distinct first

Symptom: Each merge shuffled the keys of its batch up to three times to make them distinct, though a batch holds one row per key.
Evidence: At 24,401 landing rows, the query ran 655 stages and 548 table scans and shuffled 14.9 MB.
Fix: A merge looks its keys up as they come, and takes their smallest and largest value without a shuffle. Callers that remove repeated keys still make them distinct.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1280 -> 1146 s, shuffle 1.60 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 10.32 -> 2.47 GB, longest task 3 -> 7 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 3594 -> 3119 s, shuffle 11.85 -> 12.96 GB, spill 0.00 -> 0.00 GB, read 61.06 -> 13.87 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 1242 -> 1165 s, shuffle 1.60 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 10.32 -> 2.47 GB, longest task 3 -> 7 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -195,7 +195,8 @@ def _key_join(left: DataFrame, right: DataFrame, key: list[str], how: str,
 
 
 def replace_rows(spark: SparkSession, table: Table, removed: DataFrame,
-                 added: DataFrame, key: Sequence[str], null_keys_match: bool = False) -> list[tuple]:
+                 added: DataFrame, key: Sequence[str], null_keys_match: bool = False,
+                 keys_repeat: bool = True) -> list[tuple]:
     """Remove stored rows whose ``key`` is in ``removed`` (NULL never
     matches) and insert ``added`` (which carries the partition columns),
     rewriting only the partitions either touches.  Returns those partitions.
@@ -204,7 +205,8 @@ def replace_rows(spark: SparkSession, table: Table, removed: DataFrame,
     fetched once to prune the rewrite.  Nothing changes before their new content
     is staged as a whole; ``finish`` completes the rest after a stop.
     NULL keys never match unless ``null_keys_match`` (for keys such as a
-    day, where NULL is a value of its own)."""
+    day, where NULL is a value of its own).  Unless ``keys_repeat``, the keys are
+    looked up as they come, without a shuffle to make them distinct."""
     key = list(key)
     create_if_absent(spark, table)
     target = read(spark, table)
@@ -212,7 +214,7 @@ def replace_rows(spark: SparkSession, table: Table, removed: DataFrame,
     for k in key:
         not_null = not_null & F.col(k).isNotNull()
     gone = removed.select(*key)
-    gone = (gone if null_keys_match else gone.where(not_null)).distinct()
+    gone = gone if null_keys_match else gone.where(not_null)
     add = _ordered(added, table)
     parts = list(table.partition)
     searched = target
@@ -221,6 +223,8 @@ def replace_rows(spark: SparkSession, table: Table, removed: DataFrame,
         # by key, so the scan skips the row groups outside it.
         low, high = gone.agg(F.min(key[0]), F.max(key[0])).first()
         searched = target.where(F.col(key[0]).between(F.lit(low), F.lit(high)))
+    if keys_repeat:
+        gone = gone.distinct()
     info = (_key_join(searched, gone, key, "left_semi", null_keys_match)
             .select(*parts, F.lit(0).alias("adds"))
             .unionByName(add.select(*parts, F.lit(1).alias("adds")))
@@ -251,4 +255,4 @@ def merge(spark: SparkSession, table: Table, source: DataFrame,
     equals a source key are replaced, all source rows are inserted.  NULL
     keys never match.  ``source`` carries the partition columns and, for a
     whole-row replacement, holds one row per non-null key."""
-    return replace_rows(spark, table, source, source, key)
+    return replace_rows(spark, table, source, source, key, keys_repeat=False)
