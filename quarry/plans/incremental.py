incremental_daily_counts_replay: look for marks only in the latest days

Symptom: Before every scheduled run, the whole mart and every other table were read to find the largest time stored.
Evidence: At 24,401 landing rows, the query read 969,229 rows, 132,255 of them from the mart, and this grows with every run.
Fix: The largest event time of a table never falls, so only the days from the last one on are opened to find it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1168 -> 1062 s, shuffle 1.58 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 10.28 -> 2.43 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 3561 -> 2905 s, shuffle 11.74 -> 12.90 GB, spill 0.00 -> 0.00 GB, read 60.88 -> 13.70 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 1185 -> 1066 s, shuffle 1.58 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 10.28 -> 2.43 GB, longest task 3 -> 7 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -121,6 +121,8 @@ class Build:
     root: str
     tables: dict[str, TB.Table] = field(default_factory=dict)
     known_progress: Progress | None = None
+    # The largest mark that ``read_marks`` last found in a table.
+    last_marks: dict[str, str] = field(default_factory=dict)
 
     def table(self, name: str, df: DataFrame, partition, cluster=()) -> TB.Table:
         if name not in self.tables:
@@ -185,13 +187,16 @@ _MARKS = {
     "daily_counts": "event_date", "active_pushers": "event_date",
     "popular_repos": "event_date",
 }
+# Tables partitioned by the day of their mark.
+_MARKED_BY_DAY = ("dim_repo", "mart", "daily_counts", "active_pushers", "popular_repos")
 
 
 def read_marks(b: Build, tables: list[str]) -> dict:
     """Every table's high-water mark, read in one job before the run writes:
     the fact's latest load per event type, the other tables' largest mark
     column, and whether each table holds rows.  A table not yet written has
-    no entry."""
+    no entry.  The marks over event times never fall, so only the days from the
+    last mark on are opened for them."""
     parts = []
     for name in tables:
         stored = b.read(name)
@@ -202,6 +207,8 @@ def read_marks(b: Build, tables: list[str]) -> dict:
                 F.lit(name).alias("t"), F.max("load_timestamp").cast("string").alias("m"),
                 F.count(F.lit(1)).alias("n")).withColumnRenamed("event_type", "k"))
         elif name in _MARKS:
+            if name in _MARKED_BY_DAY and name in b.last_marks:
+                stored = stored.where(F.col(PARTITION[name]) >= F.lit(b.last_marks[name]).cast("date"))
             parts.append(stored.agg(
                 F.lit(name).alias("t"), F.lit(None).cast("string").alias("k"),
                 F.max(_MARKS[name]).cast("string").alias("m"), F.count(F.lit(1)).alias("n")))
@@ -213,6 +220,8 @@ def read_marks(b: Build, tables: list[str]) -> dict:
     marks: dict = {}
     for r in rows.collect():
         marks.setdefault(r.t, []).append((r.k, r.m, r.n))
+        if r.t in _MARKED_BY_DAY and r.m is not None:
+            b.last_marks[r.t] = r.m
     return marks
 
 

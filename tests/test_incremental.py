@@ -5,6 +5,7 @@ import math
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.jobs import incremental as J
 from quarry.jobs import reference_sql as R
@@ -107,6 +108,16 @@ def test_runs_take_odd_rows_from_landing_read_once(spark, tmp_path, monkeypatch)
         assert_same_rows(build.read(name).select(*columns).collect(), ref.con.execute(f"SELECT * FROM {table}").fetchall())
 
 
+def test_marks_open_only_the_days_since_the_last_mark(spark, tmp_path):
+    build = inc.Build(spark, str(tmp_path))
+    for event_date in ("2024-03-01 10:00:00", "2024-03-02 11:00:00", None, "2024-03-02 09:00:00"):
+        rows = spark.createDataFrame([(event_date,)], "t string").select(
+            F.col("t").cast("timestamp").alias("event_date"), F.to_date("t").alias("event_day"))
+        inc.TB.append(rows, build.table("mart", rows, "event_day"))
+    assert inc.read_marks(build, ["mart"]) == {"mart": [(None, "2024-03-02 11:00:00", 4)]}
+    assert inc.read_marks(build, ["mart"]) == {"mart": [(None, "2024-03-02 11:00:00", 2)]}
+
+
 def test_hourly_activity_replay(spark, replayed):
     folder, ref = replayed
     exact = {r[:3]: r for r in ref.hourly_exact()}
